@@ -26,7 +26,8 @@ RAW = "predict_raw"
 def _store_split(df: DataFrame, path: str, columns: list[str]) -> DataFrame:
     """Write with accepted and rejected rows in separate folders; return as read back."""
     df.write.mode("overwrite").partitionBy("valid").parquet(path)
-    return df.sparkSession.read.parquet(path).select(*columns)
+    back = df.sparkSession.read.parquet(path).withColumn("valid", F.col("valid").cast("boolean"))
+    return back.select(*columns)
 
 
 def _requests(io: Inputs, endpoint: str) -> DataFrame:

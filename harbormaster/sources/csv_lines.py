@@ -22,7 +22,12 @@ NULL_TEXTS = ("", "NA")
 
 
 def record_pattern(n_fields: int) -> str:
-    return "^" + ",".join([_FIELD] * n_fields) + "$"
+    return "^" + _FIELD + "(," + _FIELD + "){" + str(n_fields - 1) + "}$"
+
+
+# A comma followed by an even number of quotes up to the end of the line lies
+# outside any quoted field.
+_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
 def _unquote(raw):
@@ -40,28 +45,41 @@ def parse_lines(lines: DataFrame, schema: T.StructType = MANIFEST, text: str = "
     """
     fields = [f for f in schema.fields if f.name != "landed_at"]
     header = ",".join(f.name for f in fields)
-    pattern = record_pattern(len(fields))
     clean = F.regexp_replace(F.col(text), "\r$", "")
-    staged = lines.select(*ids, clean.alias("line"))
-    shape_ok = F.col("line").rlike(pattern)
-    raw = [F.regexp_extract(F.col("line"), pattern, i + 1) for i in range(len(fields))]
-    cols, type_ok = [], F.lit(True)
-    for f, r in zip(fields, raw):
-        value = _unquote(r)
-        value = F.when(value.isin(*NULL_TEXTS), F.lit(None).cast("string")).otherwise(value)
+    staged = lines.select(*ids, clean.alias("line")).withColumn(
+        "__shape_ok", F.col("line").rlike(record_pattern(len(fields))))
+    parts = F.when(F.col("__shape_ok"), F.split(F.col("line"), _SEPARATOR, -1))
+    staged = staged.withColumn("__parts", parts)
+    # Three projections (text, typed value, verdict) keep each generated
+    # expression small instead of repeating every field's parse in the verdict.
+    texts = []
+    for i, f in enumerate(fields):
+        value = _unquote(F.col("__parts").getItem(i))
+        texts.append(F.when(value.isin(*NULL_TEXTS), F.lit(None).cast("string")).otherwise(value).alias(f"__t{i}"))
+    staged = staged.select(*ids, "line", "__shape_ok", *texts)
+    typed_cols, checks = [], []
+    for i, f in enumerate(fields):
+        value = F.col(f"__t{i}")
         if isinstance(f.dataType, (T.IntegerType, T.LongType)):
             typed = F.when(value.rlike(INTEGER_TEXT), value.try_cast(f.dataType))
         elif isinstance(f.dataType, T.DoubleType):
             typed = F.when(value.rlike(DECIMAL_TEXT), value.try_cast("double"))
         else:
             typed = value
+        typed_cols.append(typed.alias(f.name))
         if not isinstance(f.dataType, T.StringType):
-            type_ok = type_ok & (value.isNull() | typed.isNotNull())
-        cols.append(F.when(shape_ok, typed).alias(f.name))
+            checks.append((i, f.name))
+    staged = staged.select(*ids, "line", "__shape_ok", *[F.col(f"__t{i}") for i, _ in checks], *typed_cols)
+    type_ok = F.lit(True)
+    for i, name in checks:
+        type_ok = type_ok & (F.col(f"__t{i}").isNull() | F.col(name).isNotNull())
+    staged = staged.withColumn("__type_ok", type_ok)
+    shape_ok, ok = F.col("__shape_ok"), F.col("__type_ok")
     skip = (F.trim(F.col("line")) == "") | (F.col("line") == header)
-    status = F.when(skip, "skip").when(~shape_ok, "bad").when(~type_ok, "bad").otherwise("good")
-    reason = F.when(skip, F.lit(None)).when(~shape_ok, "shape").when(~type_ok, "type")
-    return staged.select(*ids, "line", status.alias("status"), reason.alias("reason"), *cols)
+    status = F.when(skip, "skip").when(~shape_ok, "bad").when(~ok, "bad").otherwise("good")
+    reason = F.when(skip, F.lit(None)).when(~shape_ok, "shape").when(~ok, "type")
+    return staged.select(*ids, "line", status.alias("status"), reason.alias("reason"),
+                         *[f.name for f in fields])
 
 
 def landed_rows(parsed: DataFrame, schema: T.StructType = MANIFEST,

@@ -10,6 +10,8 @@ Sinks are made replay-safe in one of three ways:
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +27,18 @@ LABEL_BUCKETS = 16
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A table as a stream of its Parquet files.
+
+    A table stored as a folder streams that folder; a table stored as one
+    file streams the data folder filtered to that file's name.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
 
 
 def _replace_partitions(df: DataFrame, path: str, column: str) -> None:
@@ -90,7 +100,8 @@ def drift_stream(spark: SparkSession, data_dir: str, source: DataFrame | None =
 
     stream = source if source is not None else read_stream(spark, data_dir, "arrivals")
     _run(stream.writeStream.foreachBatch(write_batch), io.path("stream_drift", "checkpoint"))
-    return spark.read.parquet(out).select("batch_id", "feature", "kind", "psi", "n", "mean_psi", "retrain")
+    back = spark.read.parquet(out).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    return back.select("batch_id", "feature", "kind", "psi", "n", "mean_psi", "retrain")
 
 
 def upsert_latest(table: DataFrame | None, updates: DataFrame, key: str, time: str) -> DataFrame:
