@@ -209,3 +209,121 @@ def drift_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     path = io.path("replay", "judged")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB dialect) stating what each job above returns.
+_TRAIN_RAW = """(SELECT * FROM (SELECT DISTINCT * FROM manifest)
+ WHERE ('0x' || substr(md5('42:' || CAST(PassengerId AS VARCHAR)), 1, 8))::BIGINT < 3435973836.8)"""
+_NUMERIC = ("Pclass", "Age", "SibSp", "Parch", "Fare")
+_CATEGORICAL = ("Sex", "Embarked")
+_DECILES = "[0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]"
+
+
+def _numeric_long(rows: str, ids: str = "") -> str:
+    return "(" + " UNION ALL ".join(
+        f"SELECT {ids}'{c}' AS feature, CAST({c} AS DOUBLE) AS v FROM {rows} "
+        f"WHERE {c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))" for c in _NUMERIC) + ")"
+
+
+def _categorical_long(rows: str, ids: str = "") -> str:
+    return "(" + " UNION ALL ".join(
+        f"SELECT {ids}'{c}' AS feature, {c} AS value FROM {rows} WHERE {c} IS NOT NULL" for c in _CATEGORICAL) + ")"
+
+
+DECILE_CUTS_SQL = f"SELECT feature, quantile_cont(v, {_DECILES}) AS cuts FROM {_numeric_long(_TRAIN_RAW)} GROUP BY feature"
+
+
+def _report_sql(by_batch: bool, moments: bool = False) -> str:
+    if by_batch:
+        rows = "(SELECT DISTINCT * FROM arrivals)"
+    else:
+        rows = "(SELECT * REPLACE (0 AS batch_id) FROM (SELECT DISTINCT * FROM arrivals))"
+    if moments:
+        from statistics import NormalDist
+        z = [NormalDist().inv_cdf(k / 10) for k in range(1, 10)]
+        sd = "CASE WHEN sd IS NULL OR sd = 0 THEN 1.0 ELSE sd END"
+        cuts = (f"SELECT feature, [{', '.join(f'm + {sd} * ({x!r})' for x in z)}] AS cuts FROM "
+                f"(SELECT feature, avg(v) AS m, stddev_samp(v) AS sd FROM {_numeric_long(_TRAIN_RAW)} GROUP BY feature)")
+        expected = "0.1"
+    else:
+        cuts = DECILE_CUTS_SQL
+        expected = "coalesce(ec.n, 0) / (et.tot_e + 1e-6)"
+    return f"""WITH cuts AS ({cuts}),
+batches AS (SELECT DISTINCT batch_id FROM {rows}),
+tl AS {_numeric_long(_TRAIN_RAW)},
+ecnt AS (SELECT t.feature, len(list_filter(c.cuts, lambda x: x <= t.v)) AS bin, count(*) AS n
+         FROM tl t JOIN cuts c USING (feature) GROUP BY ALL),
+etot AS (SELECT feature, count(*) AS tot_e FROM tl GROUP BY feature),
+bl AS {_numeric_long(rows, "batch_id, ")},
+acnt AS (SELECT l.batch_id, l.feature, len(list_filter(c.cuts, lambda x: x <= l.v)) AS bin, count(*) AS n
+         FROM bl l JOIN cuts c USING (feature) GROUP BY ALL),
+atot AS (SELECT batch_id, feature, count(*) AS tot_a FROM bl GROUP BY ALL),
+grid AS (SELECT bt.batch_id, c.feature, b AS bin FROM batches bt, cuts c, range(10) r(b)),
+shares AS (SELECT g.batch_id, g.feature, g.bin, coalesce(att.tot_a, 0) AS tot_a, et.tot_e,
+                  coalesce(ac.n, 0) / (coalesce(att.tot_a, 0) + 1e-6) AS share_a, {expected} AS share_e
+           FROM grid g JOIN etot et USING (feature)
+           LEFT JOIN atot att ON att.batch_id = g.batch_id AND att.feature = g.feature
+           LEFT JOIN acnt ac ON ac.batch_id = g.batch_id AND ac.feature = g.feature AND ac.bin = g.bin
+           LEFT JOIN ecnt ec ON ec.feature = g.feature AND ec.bin = g.bin),
+num AS (SELECT batch_id, feature, 'numeric' AS kind,
+               sum((share_a - share_e) * ln((share_a + 1e-6) / (share_e + 1e-6))) AS psi,
+               max(tot_a) AS n, max(tot_e) AS n_base, CAST(NULL AS BIGINT) AS unseen
+        FROM shares GROUP BY batch_id, feature),
+evc AS (SELECT feature, value, count(*) AS base_n FROM {_categorical_long(_TRAIN_RAW)} GROUP BY ALL),
+etc AS (SELECT feature, sum(base_n) AS tot_e FROM evc GROUP BY feature),
+avc AS (SELECT batch_id, feature, value, count(*) AS n FROM {_categorical_long(rows, "batch_id, ")} GROUP BY ALL),
+seen AS (SELECT a.batch_id, a.feature, sum(a.n) AS seen_n FROM avc a JOIN evc e USING (feature, value) GROUP BY ALL),
+alln AS (SELECT batch_id, feature, sum(n) AS all_n FROM avc GROUP BY ALL),
+cshares AS (SELECT bt.batch_id, e.feature, e.value,
+                   coalesce(a.n, 0) / greatest(1, coalesce(s.seen_n, 0)) AS share_a, e.base_n / et.tot_e AS share_e,
+                   coalesce(an.all_n, 0) AS all_n, coalesce(s.seen_n, 0) AS seen_n, et.tot_e
+            FROM batches bt CROSS JOIN evc e JOIN etc et ON et.feature = e.feature
+            LEFT JOIN avc a ON a.batch_id = bt.batch_id AND a.feature = e.feature AND a.value = e.value
+            LEFT JOIN seen s ON s.batch_id = bt.batch_id AND s.feature = e.feature
+            LEFT JOIN alln an ON an.batch_id = bt.batch_id AND an.feature = e.feature),
+cat AS (SELECT batch_id, feature, 'categorical' AS kind,
+               sum((share_a - share_e) * ln((share_a + 1e-6) / (share_e + 1e-6))) AS psi,
+               max(all_n) AS n, max(tot_e) AS n_base, max(all_n) - max(seen_n) AS unseen
+        FROM cshares GROUP BY batch_id, feature)
+SELECT * FROM num UNION ALL SELECT * FROM cat"""
+
+
+QUANTILE_EDGES_SQL = DECILE_CUTS_SQL
+
+HISTOGRAM_BINS_SQL = f"""WITH cuts AS ({DECILE_CUTS_SQL}),
+bl AS {_numeric_long("(SELECT DISTINCT * FROM arrivals)")},
+cnt AS (SELECT l.feature, len(list_filter(c.cuts, lambda x: x <= l.v)) AS bin, count(*) AS n
+        FROM bl l JOIN cuts c USING (feature) GROUP BY ALL)
+SELECT c.feature, CAST(b AS INTEGER) AS bin, coalesce(cnt.n, 0) AS n
+FROM cuts c CROSS JOIN range(10) r(b) LEFT JOIN cnt ON cnt.feature = c.feature AND cnt.bin = b"""
+
+PSI_NUMERIC_SQL = f"SELECT feature, psi, n_base, n FROM ({_report_sql(False)}) WHERE kind = 'numeric'"
+
+PSI_FROM_MOMENTS_SQL = f"SELECT feature, psi, n FROM ({_report_sql(False, moments=True)}) WHERE kind = 'numeric'"
+
+ALIGNED_CATEGORIES_SQL = f"""WITH evc AS (SELECT feature, value, count(*) AS base_n FROM {_categorical_long(_TRAIN_RAW)} GROUP BY ALL),
+avc AS (SELECT feature, value, count(*) AS n FROM {_categorical_long("(SELECT DISTINCT * FROM arrivals)")} GROUP BY ALL)
+SELECT e.feature, e.value, e.base_n, coalesce(a.n, 0) AS batch_n FROM evc e LEFT JOIN avc a USING (feature, value)"""
+
+CATEGORY_SHARES_SQL = f"""SELECT feature, value, base_n / sum(base_n) OVER (PARTITION BY feature) AS e_share,
+       batch_n / greatest(1, sum(batch_n) OVER (PARTITION BY feature)) AS a_share
+FROM ({ALIGNED_CATEGORIES_SQL})"""
+
+PSI_CATEGORICAL_SQL = f"""SELECT feature, psi, n, CASE WHEN n = 0 THEN 0.0 ELSE unseen / n END AS unseen_share
+FROM ({_report_sql(False)}) WHERE kind = 'categorical'"""
+
+DRIFT_REPORT_SQL = f"SELECT feature, kind, psi, n FROM ({_report_sql(False)})"
+
+DRIFT_VERDICT_SQL = f"""SELECT count(*) AS n_features, coalesce(avg(psi), 0.0) AS mean_psi, 0.2 AS threshold,
+       coalesce(avg(psi), 0.0) > 0.2 AS retrain
+FROM ({DRIFT_REPORT_SQL})"""
+
+DRIFT_BY_BATCH_SQL = f"""SELECT batch_id, feature, kind, psi, n, avg(psi) OVER (PARTITION BY batch_id) AS mean_psi,
+       avg(psi) OVER (PARTITION BY batch_id) > 0.2 AS retrain
+FROM ({_report_sql(True)})"""
+
+UNSEEN_SHARE_SQL = f"""SELECT batch_id, feature, n, unseen, CASE WHEN n = 0 THEN 0.0 ELSE unseen / n END AS unseen_share
+FROM ({_report_sql(True)}) WHERE kind = 'categorical'"""
+
+DRIFT_CHECK_SQL = f"""SELECT feature, kind, psi, n, avg(psi) OVER () AS mean_psi, avg(psi) OVER () > 0.2 AS retrain
+FROM ({DRIFT_REPORT_SQL})"""

@@ -114,3 +114,72 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     io = Inputs(spark, data_dir)
     prepared, _ = cleaning.prepare(io.manifest(), io.spec, fit_on="all")
     return cleaning.assemble_features(prepared, io.spec)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# each job above returns; tests compare the jobs with these.
+_DISTINCT_MANIFEST = "(SELECT DISTINCT * FROM manifest)"
+_KEY_HASH = "('0x' || substr(md5('42:' || CAST(PassengerId AS VARCHAR)), 1, 8))::BIGINT"
+_TRAIN_CUT = "3435973836.8"
+
+
+def _fills_sql(rows: str) -> str:
+    return f"""SELECT count(*) AS rows,
+       avg(CASE WHEN NOT isnan(Age) THEN Age END) AS age_mean,
+       avg(CASE WHEN NOT isnan(Fare) THEN Fare END) AS fare_mean,
+       (SELECT Embarked FROM {rows} e WHERE Embarked IS NOT NULL
+         GROUP BY Embarked ORDER BY count(*) DESC, Embarked LIMIT 1) AS embarked_mode
+FROM {rows} r"""
+
+
+def _prepared_sql(fit_rows: str) -> str:
+    return f"""WITH d AS (SELECT *, {_KEY_HASH} AS h FROM {_DISTINCT_MANIFEST}),
+     f AS ({_fills_sql(fit_rows)})
+SELECT PassengerId, CASE WHEN h < {_TRAIN_CUT} THEN 'train' ELSE 'test' END AS split, Survived, Pclass,
+       CASE WHEN Sex = 'male' THEN 1 ELSE 0 END AS Sex,
+       CASE WHEN Age IS NULL OR isnan(Age) THEN f.age_mean ELSE Age END AS Age,
+       SibSp, Parch,
+       CASE WHEN Fare IS NULL OR isnan(Fare) THEN f.fare_mean ELSE Fare END AS Fare,
+       CASE coalesce(Embarked, f.embarked_mode) WHEN 'S' THEN 0 WHEN 'C' THEN 1 ELSE 2 END AS Embarked
+FROM d, f"""
+
+
+DEDUPED_MANIFEST_SQL = f"SELECT * FROM {_DISTINCT_MANIFEST}"
+
+RAW_FEATURES_SQL = f"""SELECT PassengerId, Survived, Pclass, Sex, Age, SibSp, Parch, Fare, Embarked
+FROM {_DISTINCT_MANIFEST}"""
+
+FILL_VALUES_SQL = _fills_sql(_DISTINCT_MANIFEST)
+
+MEAN_IMPUTED_SQL = f"""WITH f AS ({FILL_VALUES_SQL})
+SELECT PassengerId,
+       CASE WHEN Age IS NULL OR isnan(Age) THEN f.age_mean ELSE Age END AS Age,
+       CASE WHEN Fare IS NULL OR isnan(Fare) THEN f.fare_mean ELSE Fare END AS Fare
+FROM {_DISTINCT_MANIFEST}, f"""
+
+MODE_IMPUTED_SQL = f"""WITH f AS ({FILL_VALUES_SQL})
+SELECT PassengerId, coalesce(Embarked, f.embarked_mode) AS Embarked FROM {_DISTINCT_MANIFEST}, f"""
+
+SEX_CODES_SQL = f"SELECT PassengerId, CASE WHEN Sex = 'male' THEN 1 ELSE 0 END AS Sex FROM {_DISTINCT_MANIFEST}"
+
+PORT_CODES_SQL = f"""WITH f AS ({FILL_VALUES_SQL})
+SELECT PassengerId,
+       CASE coalesce(Embarked, f.embarked_mode) WHEN 'S' THEN 0 WHEN 'C' THEN 1 ELSE 2 END AS Embarked
+FROM {_DISTINCT_MANIFEST}, f"""
+
+PRESENT_VALUES_LONG_SQL = " UNION ALL ".join(
+    f"""SELECT PassengerId, '{c}' AS feature, CAST({c} AS DOUBLE) AS value FROM {_DISTINCT_MANIFEST}
+WHERE {c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))""" for c in ("Pclass", "Age", "SibSp", "Parch", "Fare"))
+
+KEYED_SPLIT_SQL = f"""SELECT PassengerId, h, CASE WHEN h < {_TRAIN_CUT} THEN 'train' ELSE 'test' END AS split,
+       CAST(h % 3 AS INTEGER) AS fold
+FROM (SELECT PassengerId, {_KEY_HASH} AS h FROM (SELECT DISTINCT PassengerId FROM manifest))"""
+
+PREPARED_FEATURES_SQL = _prepared_sql("d")
+
+PREPARED_FEATURES_FIT_TRAIN_SQL = _prepared_sql(f"(SELECT * FROM d WHERE h < {_TRAIN_CUT})")
+
+FEATURE_VECTORS_SQL = f"""SELECT PassengerId, split, Survived AS label,
+       [CAST(Pclass AS DOUBLE), CAST(Sex AS DOUBLE), Age, CAST(SibSp AS DOUBLE), CAST(Parch AS DOUBLE),
+        Fare, CAST(Embarked AS DOUBLE)] AS features
+FROM ({PREPARED_FEATURES_SQL})"""

@@ -100,3 +100,55 @@ def approx_quantile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     io = Inputs(spark, data_dir)
     edges = quantile_edges(io.train_rows(), io.spec.numeric, exact=False, accuracy=10000)
     return edges.select("feature", F.col("n").cast("bigint"), "cuts")
+
+
+# Reference SQL (DuckDB dialect) stating what each job above returns.
+_DISTINCT_MANIFEST = "(SELECT DISTINCT * FROM manifest)"
+_NUMERIC = ("Pclass", "Age", "SibSp", "Parch", "Fare")
+_ALL_COLUMNS = ("PassengerId", "Survived", "Pclass", "Name", "Sex", "Age", "SibSp", "Parch", "Ticket", "Fare",
+                "Cabin", "Embarked", "landed_at")
+
+
+def _present(c: str) -> str:
+    return f"CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) THEN CAST({c} AS DOUBLE) END"
+
+
+COLUMN_MEANS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, count({_present(c)}) AS n, avg({_present(c)}) AS mean FROM {_DISTINCT_MANIFEST}"
+    for c in _NUMERIC)
+
+COLUMN_RANGE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, min({_present(c)}) AS min, max({_present(c)}) AS max FROM manifest"
+    for c in _NUMERIC)
+
+VALUE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, CAST({c} AS VARCHAR) AS value, count(*) AS n FROM {_DISTINCT_MANIFEST} GROUP BY {c}"
+    for c in ("Sex", "Embarked", "Pclass"))
+
+NON_NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, count({c}) AS non_null, count(*) AS rows FROM manifest" for c in _ALL_COLUMNS)
+
+DISTINCT_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, count(DISTINCT {c}) AS unique FROM manifest" for c in _ALL_COLUMNS)
+
+TOP_TICKETS_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY n DESC, Ticket) AS INTEGER) AS rank, Ticket AS ticket, n
+FROM (SELECT Ticket, count(*) AS n FROM {_DISTINCT_MANIFEST} GROUP BY Ticket)
+ORDER BY n DESC, Ticket LIMIT 10"""
+
+BATCH_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT batch_id, '{c}' AS feature, count({_present(c)}) AS count, count(DISTINCT {_present(c)}) AS unique,
+       min({_present(c)}) AS min, max({_present(c)}) AS max, avg({_present(c)}) AS mean
+FROM (SELECT DISTINCT * FROM arrivals) GROUP BY batch_id""" for c in _NUMERIC)
+
+
+def _train_profile_sql() -> str:
+    from harbormaster.plans.preparation import PREPARED_FEATURES_SQL
+    cols = ("Survived", "Pclass", "Sex", "Age", "SibSp", "Parch", "Fare", "Embarked")
+    parts = [f"""SELECT '{c}' AS feature, count({c}) AS count, count(DISTINCT {c}) AS unique,
+       CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max,
+       {"CAST(NULL AS DOUBLE)" if c == "Survived" else f"avg({c})"} AS mean
+FROM t""" for c in cols]
+    return f"WITH t AS (SELECT * FROM ({PREPARED_FEATURES_SQL}) WHERE split = 'train') " + " UNION ALL ".join(parts)
+
+
+TRAIN_PROFILE_SQL = _train_profile_sql()

@@ -77,3 +77,50 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     out.where("is_best").select(F.col("model_id").alias("serving_model")).coalesce(1) \
         .write.mode("overwrite").json(io.path("serving"))
     return out
+
+
+# Reference SQL (DuckDB dialect) stating what each job above returns.
+_LABELLED = """(SELECT s.model_id, s.prediction, s.probability, m.Survived AS label
+ FROM model_scores s JOIN (SELECT DISTINCT PassengerId, Survived FROM manifest) m USING (PassengerId))"""
+
+_CELLS = f"""(SELECT model_id, count(*) AS n,
+        count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn,
+        count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp,
+        count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn,
+        count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp
+ FROM {_LABELLED} GROUP BY model_id)"""
+
+_F1 = "CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + fn) END"
+
+MODEL_ACCURACY_SQL = f"SELECT model_id, n, tn + tp AS correct, (tn + tp) / n AS accuracy FROM {_CELLS}"
+
+MODEL_F1_SQL = f"SELECT model_id, tp, fp, fn, {_F1} AS f1 FROM {_CELLS}"
+
+MODEL_CONFUSION_SQL = f"""SELECT model_id, 0 AS label, 0 AS prediction, tn AS n FROM {_CELLS}
+UNION ALL SELECT model_id, 0, 1, fp FROM {_CELLS}
+UNION ALL SELECT model_id, 1, 0, fn FROM {_CELLS}
+UNION ALL SELECT model_id, 1, 1, tp FROM {_CELLS}"""
+
+# Brute force over every (positive, negative) pair of a model.
+MODEL_ROC_AUC_SQL = f"""WITH l AS (SELECT * FROM {_LABELLED}),
+c AS (SELECT model_id,
+             count(*) FILTER (WHERE label = 1 AND probability IS NOT NULL AND NOT isnan(probability)) AS positives,
+             count(*) FILTER (WHERE label = 0 AND probability IS NOT NULL AND NOT isnan(probability)) AS negatives
+      FROM l GROUP BY model_id),
+w AS (SELECT p.model_id, sum(CASE WHEN p.probability > q.probability THEN 1.0
+                                  WHEN p.probability = q.probability THEN 0.5 ELSE 0.0 END) AS wins
+      FROM l p JOIN l q ON p.model_id = q.model_id AND p.label = 1 AND q.label = 0
+      WHERE NOT isnan(p.probability) AND NOT isnan(q.probability)
+      GROUP BY p.model_id)
+SELECT c.model_id, positives, negatives,
+       CASE WHEN positives = 0 OR negatives = 0 THEN NULL ELSE w.wins / (positives * negatives) END AS auc
+FROM c LEFT JOIN w USING (model_id)"""
+
+MODEL_METRICS_DOCUMENT_SQL = f"""SELECT model_id, round_even((tn + tp) / n, 4) AS accuracy, round_even({_F1}, 4) AS f1_score,
+       [[tn, fp], [fn, tp]] AS confusion_matrix, model_id AS model_path
+FROM {_CELLS}"""
+
+MODEL_RANKING_SQL = f"""SELECT model_id, n, (tn + tp) / n AS accuracy, {_F1} AS f1,
+       CAST(row_number() OVER (ORDER BY {_F1} DESC, (tn + tp) / n DESC, model_id) AS INTEGER) AS rank,
+       row_number() OVER (ORDER BY {_F1} DESC, (tn + tp) / n DESC, model_id) = 1 AS is_best
+FROM {_CELLS}"""
