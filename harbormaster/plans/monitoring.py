@@ -20,7 +20,13 @@ THRESHOLD = 0.2
 def store_baseline(io: Inputs, rows: DataFrame, name: str = "baseline", exact: bool = True) -> DataFrame:
     """Build the baseline of ``rows``, store it as a document and return it as read back."""
     path = io.path(name)
-    write_baseline(drift.build_baseline(rows, io.spec, exact=exact), path)
+    # The build reads the rows three times (cuts, bins, categories): cache just
+    # the monitored columns until the document is written.
+    cached = rows.select(*io.spec.numeric, *io.spec.categorical).persist()
+    try:
+        write_baseline(drift.build_baseline(cached, io.spec, exact=exact), path)
+    finally:
+        cached.unpersist()
     return read_baseline(io.spark, path)
 
 
