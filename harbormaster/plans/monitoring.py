@@ -42,10 +42,14 @@ def drift_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(feature, mean, std, n, value_counts) read back from a baseline document with numbers as text."""
+    """(feature, mean, std, n, value_counts) read back from the stored baseline document.
+
+    The reader takes numbers written as numbers or as text, so documents
+    written by other tools load the same way.
+    """
     io = Inputs(spark, data_dir)
-    path = io.path("baseline_text")
-    write_baseline(drift.build_baseline(io.train_rows(), io.spec), path, numbers_as_text=True)
+    path = io.path("baseline_document")
+    write_baseline(drift.build_baseline(io.train_rows(), io.spec), path)
     return read_baseline(spark, path).select("feature", "mean", "std", "n", "value_counts")
 
 

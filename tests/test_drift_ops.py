@@ -76,3 +76,15 @@ def test_join_path_equals_inline_path(spark):
     for k in a:
         assert a[k]["psi"] == pytest.approx(b[k]["psi"], abs=1e-12)
         assert (a[k]["n"], a[k]["unseen"], a[k]["n_base"]) == (b[k]["n"], b[k]["unseen"], b[k]["n_base"])
+
+
+def test_baseline_document_reads_numbers_as_text(spark, tmp_path):
+    from harbormaster.sources.documents import read_baseline, write_baseline
+
+    rows = _rows(spark, [1.5, 2.0, None, 4.25] * 10, ["a", "b", "a", None] * 10)
+    built = drift.build_baseline(rows, SPEC)
+    for as_text in (False, True):
+        path = str(tmp_path / f"doc_{as_text}")
+        write_baseline(built, path, numbers_as_text=as_text)
+        back = read_baseline(spark, path).select("feature", "mean", "std", "n", "value_counts")
+        assert sorted(back.collect()) == sorted(built.select("feature", "mean", "std", "n", "value_counts").collect())
