@@ -88,10 +88,20 @@ def read_prepared(spark: SparkSession, path: str, split: str | None = None) -> D
 
 
 def _prepare_and_store(spark: SparkSession, data_dir: str, fit_on: str, name: str) -> DataFrame:
+    """Prepare, store the rows, and store the fitted preparation as a model stage.
+
+    The saved ``PipelineModel`` holds the fill values and code tables, so any
+    later scorer applies exactly the preparation these rows received.
+    """
+    from pyspark.ml import PipelineModel
+
+    from harbormaster.operators.models import preparation_stage, save_model
+
     io = Inputs(spark, data_dir)
-    prepared, _ = cleaning.prepare(io.manifest(), io.spec, fit_on=fit_on)
+    prepared, fills = cleaning.prepare(io.manifest(), io.spec, fit_on=fit_on)
     path = io.path(name)
     write_prepared(prepared.select(*PREPARED_COLUMNS), path)
+    save_model(PipelineModel(stages=[preparation_stage(io.spec, fills)]), io.path(f"{name}_preparation"))
     return read_prepared(spark, path)
 
 
