@@ -27,7 +27,7 @@ def retrain_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.retrain_history(io.manifest(), labelled_arrivals(spark, data_dir), io.spec)
 
 
-# Reference SQL (DuckDB dialect) stating what each job above returns.
+# SQL statements (DuckDB dialect) of what each job above returns.
 LATEST_OUTCOMES_SQL = """SELECT PassengerId, arg_max(Survived, reported_at) AS Survived, max(reported_at) AS reported_at,
        arg_max(source, reported_at) AS source
 FROM outcomes GROUP BY PassengerId"""

@@ -221,7 +221,7 @@ def drift_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Reference SQL (DuckDB dialect) stating what each job above returns.
+# SQL statements (DuckDB dialect) of what each job above returns.
 _TRAIN_RAW = """(SELECT * FROM (SELECT DISTINCT * FROM manifest)
  WHERE ('0x' || substr(md5('42:' || CAST(PassengerId AS VARCHAR)), 1, 8))::BIGINT < 3435973836.8)"""
 _NUMERIC = ("Pclass", "Age", "SibSp", "Parch", "Fare")

@@ -126,7 +126,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.assemble_features(prepared, io.spec)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# SQL statements (DuckDB dialect, tables as views under their names) of what
 # each job above returns; tests compare the jobs with these.
 _DISTINCT_MANIFEST = "(SELECT DISTINCT * FROM manifest)"
 _KEY_HASH = "('0x' || substr(md5('42:' || CAST(PassengerId AS VARCHAR)), 1, 8))::BIGINT"

@@ -102,7 +102,7 @@ def approx_quantile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return edges.select("feature", F.col("n").cast("bigint"), "cuts")
 
 
-# Reference SQL (DuckDB dialect) stating what each job above returns.
+# SQL statements (DuckDB dialect) of what each job above returns.
 _DISTINCT_MANIFEST = "(SELECT DISTINCT * FROM manifest)"
 _NUMERIC = ("Pclass", "Age", "SibSp", "Parch", "Fare")
 _ALL_COLUMNS = ("PassengerId", "Survived", "Pclass", "Name", "Sex", "Age", "SibSp", "Parch", "Ticket", "Fare",

@@ -79,7 +79,7 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB dialect) stating what each job above returns.
+# SQL statements (DuckDB dialect) of what each job above returns.
 _LABELLED = """(SELECT s.model_id, s.prediction, s.probability, m.Survived AS label
  FROM model_scores s JOIN (SELECT DISTINCT PassengerId, Survived FROM manifest) m USING (PassengerId))"""
 
