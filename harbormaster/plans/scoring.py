@@ -90,3 +90,54 @@ def score_requests_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """(endpoint, field, n_failed, n_requests, share) over every logged request."""
     return error_summary(Inputs(spark, data_dir).table("score_requests"))
+
+
+# SQL statements (DuckDB dialect) of what the validation jobs above return.
+_NUMBER_TEXT = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _number_sql(field: str) -> str:
+    t, s = f"json_type(p, '$.{field}')", f"json_extract_string(p, '$.{field}')"
+    return f"""(CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN TRY_CAST({s} AS DOUBLE)
+      WHEN {t} = 'VARCHAR' AND regexp_full_match({s}, '{_NUMBER_TEXT}') THEN TRY_CAST({s} AS DOUBLE)
+      WHEN {t} = 'BOOLEAN' THEN CASE WHEN {s} = 'true' THEN 1.0 ELSE 0.0 END END)"""
+
+
+def _integer_sql(field: str) -> str:
+    d = _number_sql(field)
+    return f"(CASE WHEN {d} = floor({d}) AND {d} BETWEEN -2147483648 AND 2147483647 THEN CAST({d} AS INTEGER) END)"
+
+
+def _text_sql(field: str) -> str:
+    return f"(CASE WHEN json_type(p, '$.{field}') = 'VARCHAR' THEN json_extract_string(p, '$.{field}') END)"
+
+
+def _validation_sql(endpoint: str, fields: list[tuple[str, str]]) -> str:
+    kinds = {"int": _integer_sql, "double": _number_sql, "string": _text_sql}
+    values = ", ".join(f"{kinds[k](n)} AS v_{n}" for n, k in fields)
+    errors = ", ".join(f"CASE WHEN v_{n} IS NULL THEN '{n}' END" for n, _ in fields)
+    outputs = ", ".join(f"CASE WHEN valid THEN v_{n} END AS {n}" for n, _ in fields)
+    return f"""WITH r AS (SELECT request_id, trim(payload, ' ' || chr(9) || chr(10) || chr(13)) AS p
+           FROM score_requests WHERE endpoint = '{endpoint}'),
+o AS (SELECT request_id, CASE WHEN json_valid(p) THEN json_type(p) = 'OBJECT' ELSE false END AS obj,
+             CASE WHEN json_valid(p) THEN p END AS p FROM r),
+v AS (SELECT request_id, obj, {values} FROM o),
+e AS (SELECT *, CASE WHEN obj THEN list_filter([{errors}], lambda x: x IS NOT NULL) ELSE ['body'] END AS errors FROM v),
+f AS (SELECT *, len(errors) = 0 AS valid FROM e)
+SELECT request_id, valid, errors, {outputs} FROM f"""
+
+
+ENCODED_VALIDATION_SQL = _validation_sql("predict_encoded", [
+    ("Pclass", "int"), ("Sex", "int"), ("Age", "double"), ("SibSp", "int"),
+    ("Parch", "int"), ("Fare", "double"), ("Embarked", "int")])
+
+RAW_VALIDATION_SQL = _validation_sql("predict_raw", [
+    ("Pclass", "int"), ("Sex", "string"), ("Age", "double"), ("SibSp", "int"),
+    ("Parch", "int"), ("Fare", "double"), ("Embarked", "string")])
+
+REQUEST_ERRORS_SQL = f"""WITH j AS (SELECT 'predict_encoded' AS endpoint, errors FROM ({ENCODED_VALIDATION_SQL})
+           UNION ALL SELECT 'predict_raw', errors FROM ({RAW_VALIDATION_SQL})),
+n AS (SELECT endpoint, count(*) AS n_requests FROM j GROUP BY endpoint),
+f AS (SELECT endpoint, unnest(errors) AS field FROM j)
+SELECT f.endpoint, f.field, count(*) AS n_failed, n.n_requests, count(*) / n.n_requests AS share
+FROM f JOIN n USING (endpoint) GROUP BY f.endpoint, f.field, n.n_requests"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from harbormaster.plans import labels, monitoring, preparation, profiling, selection
+from harbormaster.plans import labels, monitoring, preparation, profiling, scoring, selection
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -46,6 +46,9 @@ CASES = [
     (monitoring.drift_verdict, monitoring.DRIFT_VERDICT_SQL),
     (monitoring.drift_by_batch, monitoring.DRIFT_BY_BATCH_SQL),
     (monitoring.unseen_category_share, monitoring.UNSEEN_SHARE_SQL),
+    (scoring.validate_encoded, scoring.ENCODED_VALIDATION_SQL),
+    (scoring.validate_raw, scoring.RAW_VALIDATION_SQL),
+    (scoring.request_error_summary, scoring.REQUEST_ERRORS_SQL),
 ]
 
 
