@@ -2,7 +2,7 @@
 
 import pytest
 
-from harbormaster.plans import labels, monitoring, preparation, profiling, scoring, selection
+from harbormaster.plans import labels, landing, monitoring, preparation, profiling, scoring, selection
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -49,6 +49,8 @@ CASES = [
     (scoring.validate_encoded, scoring.ENCODED_VALIDATION_SQL),
     (scoring.validate_raw, scoring.RAW_VALIDATION_SQL),
     (scoring.request_error_summary, scoring.REQUEST_ERRORS_SQL),
+    (landing.land_manifest_csv, landing.LANDED_ROWS_SQL),
+    (landing.manifest_csv_rejects, landing.CSV_REJECTS_SQL),
 ]
 
 
