@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from harbormaster.functions.columns import (
     binary_code_sql,
     fold_of,
-    is_present,
     keyed_hash,
     mean_fill_sql,
     mode_fill_sql,
@@ -186,7 +185,3 @@ def assemble_features(prepared: DataFrame, spec: FeatureSpec) -> DataFrame:
     """(key, split, label, features array<double> in model order)."""
     vec = F.array(*[F.col(c).cast("double") for c in spec.features])
     return prepared.select(spec.key, "split", F.col(spec.label).alias("label"), vec.alias("features"))
-
-
-def present_count(c: str) -> Column:
-    return F.count(F.when(is_present(F.col(c).cast("double")), F.lit(1)))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harbormaster.functions.columns import is_present, present_double
+from harbormaster.functions.columns import present_double
 
 
 def _stack(wide: DataFrame, ids: list[str], rows: list[tuple[str, list[Column]]],
@@ -152,7 +152,3 @@ def top_values(df: DataFrame, column: str, k: int) -> DataFrame:
     )
     return ranked.select((F.col("pos") + 1).cast("int").alias("rank"),
                          F.col("col.v").alias(column), F.col("col.n").alias("n"))
-
-
-def present_mask(c: str) -> Column:
-    return is_present(F.col(c).cast("double"))

@@ -98,12 +98,3 @@ def parquet_sink(df: DataFrame, path: str, partition_by: list[str] | None = None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds data Spark can list."""
-    try:
-        spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
-        return True
-    except Exception:
-        return False
