@@ -46,3 +46,10 @@ def text_blocks(column: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, i
         end = min(end, rows)
         yield row, end, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
+
+
+def slices(column: pa.Array, limit: int = 1 << 21) -> Iterator[tuple[int, int]]:
+    """Row ranges of about ``limit`` bytes each."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
+    cuts = np.flatnonzero(np.diff(sizes // limit)) + 1
+    return zip([0, *cuts.tolist()], [*cuts.tolist(), len(column)])

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from harbormaster.llm.texts import read_documents
+from harbormaster.llm.texts import read_documents, slices
 from harbormaster.settings import shared_root
 
 END_ID = 2
@@ -149,13 +149,6 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def slices(column: pa.Array, limit: int = 1 << 21):
-    """Row ranges of about ``limit`` bytes each."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
-    cuts = np.flatnonzero(np.diff(sizes // limit)) + 1
-    return zip([0, *cuts.tolist()], [*cuts.tolist(), len(column)])
-
-
 def write_token_table(docs: DataFrame, tokenizer_path: str, path: str, end_id: int = END_ID) -> None:
     """Tokenize whole texts and write their ids in ascending doc_id order (null ids first, then by text).
 
