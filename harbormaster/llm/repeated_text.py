@@ -171,13 +171,18 @@ def pack_strings(batches, buckets: int) -> Iterator[pa.RecordBatch]:
             first, sizes, trigger, phrase = strings.phrases()
             named = matches(batch.column("unsure").slice(lo, hi - lo), strings.text[first], trigger, phrase)
             which = np.flatnonzero(np.repeat(named, sizes))
-            held.append((strings.hashes(strings.start[which]), np.zeros(len(which), np.uint32), docs[lo + strings.text[which]]))
+            held.append((strings.hashes(strings.start[which]), short(np.repeat(trigger, sizes)[which]), docs[lo + strings.text[which]]))
             if sum(len(x[0]) for x in held) > 1 << 20:
                 yield from flush()
     if held:
         yield from flush()
 
 
+def short(trigger: np.ndarray) -> np.ndarray:
+    """The trigger in 32 bits. Single strings travel with it, so only phrases of that trigger are searched for them."""
+    return (trigger >> np.uint64(32)).astype(np.uint32)
+
+
 def matches(lists: pa.Array, text: np.ndarray, key: np.ndarray, phrase: np.ndarray) -> np.ndarray:
     """Which (text, key, phrase) are in that text's list of structs."""
     values = lists.flatten()
@@ -190,6 +195,13 @@ def matches(lists: pa.Array, text: np.ndarray, key: np.ndarray, phrase: np.ndarr
     return np.isin(joined(text, key, phrase), listed)
 
 
+def owned(lists: pa.Array, text: np.ndarray, phrase: np.ndarray) -> np.ndarray:
+    """Which (text, phrase) are in that text's list, whatever the key."""
+    owner = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+    listed = lists.flatten().field("phrase").to_numpy().view(np.uint32)
+    return np.isin(text.astype(np.uint64) << np.uint64(32) | phrase, owner.astype(np.uint64) << np.uint64(32) | listed)
+
+
 def digest(batches) -> Iterator[pa.RecordBatch]:
     """Remove the repeated strings listed for each text."""
     for batch in batches:
@@ -198,10 +210,10 @@ def digest(batches) -> Iterator[pa.RecordBatch]:
             first, sizes, trigger, phrase = strings.phrases()
             whole = matches(batch.column("phrases").slice(lo, hi - lo), strings.text[first], trigger, phrase)
             lists = batch.column("strings").slice(lo, hi - lo)
-            listed = np.diff(lists.offsets.to_numpy()) > 0
-            which = np.flatnonzero(listed[strings.text]) if listed.any() else np.zeros(0, np.int64)
+            named = owned(lists, strings.text[first], short(trigger))
+            which = np.flatnonzero(np.repeat(named, sizes))
             single = which[matches(lists, strings.text[which], strings.hashes(strings.start[which]),
-                                   np.zeros(len(which), np.uint32))] if len(which) else which
+                                   short(np.repeat(trigger, sizes)[which]))]
             depth = np.zeros(len(data) + 1, np.int64)
             np.add.at(depth, strings.start[first[whole]], 1)
             np.add.at(depth, strings.start[(first + sizes)[whole] - 1] + LENGTH, -1)
@@ -224,7 +236,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Returns per row doc_id, n_bytes, n_removed, n_spans and kept_sha256 of the bytes left.
     Rows with one doc_id don't repeat each other; a null text is empty.
     """
-    texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), "text")
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), "text")
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = 12 + size // BUCKET_BYTES
 
@@ -239,9 +251,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     strings = resolved(unsure.mapInArrow(lambda x: pack_strings(x, buckets), PACKED)).where("repeats")
     none = F.array().cast("array<struct<key: bigint, phrase: int>>")
     whole = (texts.join(listed(found.where("repeats"), "phrases"), "doc", "left").join(listed(strings, "strings"), "doc", "left")
-             .select("doc_id", "text", F.coalesce("phrases", none).alias("phrases"), F.coalesce("strings", none).alias("strings")))
-    return whole.mapInArrow(digest, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes bigint, "
-                                    "n_removed bigint, n_spans bigint, kept_sha256 string")
+             .select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "text", F.coalesce("phrases", none).alias("phrases"), F.coalesce("strings", none).alias("strings")))
+    return whole.mapInArrow(digest, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
 
 
 def repeated_text_removed(spark: SparkSession, data_dir: str) -> DataFrame:
