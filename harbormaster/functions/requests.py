@@ -12,14 +12,20 @@ from pyspark.sql import functions as F
 
 # A string whose whole text is a decimal number, optionally signed, with an
 # optional fraction and exponent, and no surrounding white space.
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 INT_MIN, INT_MAX = -2147483648, 2147483647
 
 
 def parse_body(payload: Column) -> Column:
-    """The payload as a variant, NULL when it is not JSON."""
-    return F.try_parse_json(payload)
+    """The payload as a variant, NULL when it is not exactly one JSON value.
+
+    The parser stops after the first value. Text behind it shows when the payload is
+    parsed again as the only item of a list and as the only field of an object.
+    """
+    alone = (F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"b":'), payload, F.lit("}"))).isNotNull())
+    return F.when(alone, F.try_parse_json(payload))
 
 
 def is_object(body: Column) -> Column:

@@ -107,20 +107,13 @@ class NumericBaseline:
     bin_counts: list[int]
 
 
-# Most baseline categories (over all categorical features) inlined into a plan
-# as literals; beyond this the categorical PSI joins aggregated counts instead.
-MAX_INLINE_CATEGORIES = 256
-
-
 @dataclass
 class Baseline:
-    """A loaded baseline: numeric entries on the driver (bounded by features x bins),
-    categorical value counts as a DataFrame (feature, value, base_n), and, when
-    there are at most MAX_INLINE_CATEGORIES of them, also on the driver."""
+    """A loaded baseline: numeric entries on the driver (bounded by features x bins)
+    and categorical value counts as a DataFrame (feature, value, base_n)."""
     numeric: dict[str, NumericBaseline]
     categorical: DataFrame
     categorical_features: list[str]
-    inline_categories: dict[str, dict[str, int]] | None = None
 
 
 def build_baseline(rows: DataFrame, spec: FeatureSpec, exact: bool = True,
@@ -168,13 +161,7 @@ def load_baseline(baseline: DataFrame, spec: FeatureSpec) -> Baseline:
     cat = baseline.where(F.col("value_counts").isNotNull()).select(
         "feature", F.explode("value_counts").alias("value", "base_n"))
     cat_features = [f for f in spec.categorical]
-    inline = None
-    # Size check first: only a bounded number of categories ever reaches the driver.
-    if cat.count() <= MAX_INLINE_CATEGORIES:
-        inline = {}
-        for r in cat.collect():
-            inline.setdefault(r["feature"], {})[r["value"]] = int(r["base_n"])
-    return Baseline(numeric, cat, cat_features, inline)
+    return Baseline(numeric, cat, cat_features)
 
 
 def normal_cuts(mean: float | None, std: float | None, buckets: int = BUCKETS) -> list[float]:
@@ -253,8 +240,6 @@ def drift_by_group(base: Baseline, batch: DataFrame, spec: FeatureSpec, group: s
         F.lit(None).cast("bigint").alias("n_base"),
         F.lit(None).cast("array<bigint>").alias("counts"),
     ) for f in categorical]
-    if categorical and base.inline_categories is not None:
-        return _finish(_inline_categorical(base, batch, gcol, cuts, categorical, num_rows), group, gcol)
     per_feature = wide.select(F.col(gcol), F.inline(F.array(*(num_rows + cat_rows))))
     if not categorical:
         out = per_feature.withColumn("unseen", F.lit(None).cast("bigint"))
@@ -296,47 +281,6 @@ def _finish(out: DataFrame, group: str | None, gcol: str) -> DataFrame:
     return out.select(*cols)
 
 
-def _inline_categorical(base: Baseline, batch: DataFrame, gcol: str, cuts: dict[str, list[float]],
-                        categorical: list[str], num_rows: list[Column]) -> DataFrame:
-    """Numeric bins and baseline-category counts in one aggregate per group.
-
-    Each baseline category is a literal, so every (group, feature) gets its
-    PSI from the aggregated counts with no join, window or grid.
-    """
-    values = {f: sorted((base.inline_categories or {}).get(f, {}).items()) for f in categorical}
-    binned = batch.select(gcol, *[
-        bin_index(present_double(F.col(f)), cuts[f]).alias(f"__b_{i}") for i, f in enumerate(cuts)
-    ], *[F.col(f).alias(f"__c_{i}") for i, f in enumerate(categorical)])
-    aggs: list[Column] = []
-    for i, f in enumerate(cuts):
-        b = F.col(f"__b_{i}")
-        aggs.append(F.array(*[F.count(F.when(b == k, F.lit(1))) for k in range(BUCKETS)]).alias(f"__bins_{f}"))
-        aggs.append(F.count(b).alias(f"__n_{f}"))
-    for i, f in enumerate(categorical):
-        c = F.col(f"__c_{i}")
-        aggs.append(F.count(c).alias(f"__n_{f}"))
-        for j, (v, _) in enumerate(values[f]):
-            aggs.append(F.count(F.when(c == F.lit(v), F.lit(1))).alias(f"__v_{i}_{j}"))
-    wide = binned.groupBy(gcol).agg(*aggs)
-    cat_rows = []
-    for i, f in enumerate(categorical):
-        total_e = float(sum(n for _, n in values[f]))
-        counts = [F.col(f"__v_{i}_{j}") for j in range(len(values[f]))]
-        seen = sum(counts[1:], counts[0]) if counts else F.lit(0)
-        denom = F.greatest(F.lit(1), seen)
-        psi = F.lit(0.0)
-        for j, (_, n) in enumerate(values[f]):
-            psi = psi + psi_term(counts[j] / denom, F.lit(n / total_e))
-        cat_rows.append(F.struct(
-            F.lit(f).alias("feature"), F.lit("categorical").alias("kind"), psi.alias("psi"),
-            F.col(f"__n_{f}").alias("n"), F.lit(int(total_e)).cast("bigint").alias("n_base"),
-            F.lit(None).cast("array<bigint>").alias("counts"),
-            (F.col(f"__n_{f}") - seen).cast("bigint").alias("unseen"),
-        ))
-    num = [r.withField("unseen", F.lit(None).cast("bigint")) for r in num_rows]
-    return wide.select(F.col(gcol), F.inline(F.array(*(num + cat_rows))))
-
-
 def verdict(report: DataFrame, threshold: float = 0.2, group: str | None = None) -> DataFrame:
     """(group?, n_features, mean_psi, threshold, retrain): unweighted mean, 0.0 when empty, strict >."""
     g = [group] if group else []

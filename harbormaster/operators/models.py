@@ -41,6 +41,10 @@ def assembler(spec: FeatureSpec) -> VectorAssembler:
     return VectorAssembler(inputCols=feature_names(spec), outputCol="features")
 
 
+# Partitions that training rows are dealt to; part of what makes a fit repeatable.
+FIT_PARTITIONS = 16
+
+
 def random_forest(spec: FeatureSpec, trees: int = 100, seed: int = 42, max_depth: int = 10,
                   subset: str = "sqrt") -> RandomForestClassifier:
     """Gini forest with bootstrap; depth capped because MLlib grows trees breadth-first."""
@@ -56,8 +60,14 @@ def logistic(spec: FeatureSpec, max_iter: int = 50, reg_param: float = 0.0,
 
 def fit_with_preparation(prepared_train: DataFrame, spec: FeatureSpec, fills: FillValues,
                          estimator) -> PipelineModel:
-    """Fit ``estimator`` on prepared rows and wrap it with its preparation stage."""
-    frame = assembler(spec).transform(encoded_frame(prepared_train, spec, [spec.label]))
+    """Fit ``estimator`` on prepared rows and wrap it with its preparation stage.
+
+    Forests draw their samples partition by partition, so rows are dealt to a fixed number
+    of partitions in a fixed order: the same rows and seed give the same model anywhere.
+    """
+    order = [spec.key] if spec.key in prepared_train.columns else [*spec.features, spec.label]
+    dealt = prepared_train.repartition(FIT_PARTITIONS, *order).sortWithinPartitions(*order)
+    frame = assembler(spec).transform(encoded_frame(dealt, spec, [spec.label]))
     fitted = estimator.fit(frame)
     return PipelineModel(stages=[preparation_stage(spec, fills), assembler(spec), fitted])
 
@@ -91,4 +101,4 @@ def load_model(path: str) -> PipelineModel:
 
 def auc_evaluator(spec: FeatureSpec) -> BinaryClassificationEvaluator:
     return BinaryClassificationEvaluator(labelCol=spec.label, rawPredictionCol="rawPrediction",
-                                         metricName="areaUnderROC")
+                                         metricName="areaUnderROC", numBins=0)

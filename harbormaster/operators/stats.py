@@ -39,6 +39,9 @@ def _as_text(df: DataFrame, c: str) -> Column:
     if dtype in ("double", "float"):
         # -0.0 and 0.0 are one value, as Spark's grouping treats them.
         col = F.when(col == 0, F.lit(0.0)).otherwise(col)
+    if dtype == "timestamp":
+        # Local text would merge the repeated hour when clocks go back.
+        col = F.unix_micros(col)
     return col.cast("string")
 
 

@@ -38,6 +38,8 @@ _EXTRACT = {"int": integer_value, "double": number_value, "string": text_value}
 def validate_requests(requests: DataFrame, fields: Sequence[tuple[str, str]],
                       payload: str = "payload", keep: Sequence[str] = ("request_id",)) -> DataFrame:
     """(keep..., valid, errors, fields...) with field values NULL unless the request is valid."""
+    # A repeated field is no reason to refuse a body; the last value counts.
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = parse_body(F.col(payload))
     obj = is_object(body)
     staged = requests.select(*keep, obj.alias("__obj"), *[

@@ -11,7 +11,7 @@ from harbormaster.sources.tables import read_table
 from harbormaster.spec import PASSENGERS, FeatureSpec
 
 # Bump when a change alters what stored artifacts contain.
-ARTIFACT_VERSION = "v1"
+ARTIFACT_VERSION = "v2"
 
 
 class Inputs:
@@ -47,6 +47,12 @@ class Inputs:
         return dedupe_rows(self.table("arrivals"), self.spec.key)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store the path names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def read_or_none(fn):
     """Run a reader; None when its path does not exist yet."""
     try:

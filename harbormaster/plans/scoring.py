@@ -26,7 +26,7 @@ RAW = "predict_raw"
 def _store_split(df: DataFrame, path: str, columns: list[str]) -> DataFrame:
     """Write with accepted and rejected rows in separate folders; return as read back."""
     df.write.mode("overwrite").partitionBy("valid").parquet(path)
-    back = df.sparkSession.read.parquet(path).withColumn("valid", F.col("valid").cast("boolean"))
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
     return back.select(*columns)
 
 

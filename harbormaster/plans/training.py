@@ -9,6 +9,8 @@ model through that record.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +53,7 @@ def train_run(io: Inputs) -> DataFrame:
     train = read_prepared(spark, prepared_path, "train")
     test = read_prepared(spark, prepared_path, "test")
     model = models.fit_with_preparation(train, spec, fills, models.random_forest(spec, **FOREST))
-    model_path = io.path("training", "model")
+    model_path = io.path("training", f"model-{uuid.uuid4().hex}")  # the run record names it once it is whole
     models.save_model(model, model_path)
     scored = models.score_prepared(model, test, spec, keep=[spec.key, spec.label])
     cells = metrics.confusion_cells(scored, label=spec.label)
@@ -65,7 +67,7 @@ def train_run(io: Inputs) -> DataFrame:
 
 def current_run(io: Inputs) -> DataFrame:
     """The stored run record, training first when there is none yet."""
-    record = read_or_none(lambda: read_json_rows(io.spark, io.path("training", "run"), RUN_RECORD).cache())
+    record = read_or_none(lambda: read_json_rows(io.spark, io.path("training", "run"), RUN_RECORD))
     if record is None or record.limit(1).count() == 0:
         record = train_run(io)
     return record

@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from harbormaster.sources.tables import MANIFEST
 
 # One CSV field: quoted with doubled inner quotes, or unquoted without commas or quotes.
-_FIELD = r'("(?:[^"]|"")*"|[^,"]*)'
+# The possessive quantifiers never go back, so fields of any length take constant stack.
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 NULL_TEXTS = ("", "NA")
@@ -25,11 +26,6 @@ def record_pattern(n_fields: int) -> str:
     return "^" + _FIELD + "(," + _FIELD + "){" + str(n_fields - 1) + "}$"
 
 
-# A comma followed by an even number of quotes up to the end of the line lies
-# outside any quoted field.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
-
 def _unquote(raw):
     inner = F.regexp_replace(F.substring(raw, 2, 2147483647), '"$', "")
     return F.when(raw.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(raw)
@@ -48,7 +44,7 @@ def parse_lines(lines: DataFrame, schema: T.StructType = MANIFEST, text: str = "
     clean = F.regexp_replace(F.col(text), "\r$", "")
     staged = lines.select(*ids, clean.alias("line")).withColumn(
         "__shape_ok", F.col("line").rlike(record_pattern(len(fields))))
-    parts = F.when(F.col("__shape_ok"), F.split(F.col("line"), _SEPARATOR, -1))
+    parts = F.when(F.col("__shape_ok"), F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit("," + _FIELD), F.lit(1)))
     staged = staged.withColumn("__parts", parts)
     # Three projections (text, typed value, verdict) keep each generated
     # expression small instead of repeating every field's parse in the verdict.

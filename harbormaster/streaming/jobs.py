@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from harbormaster.operators import models
 from harbormaster.operators.labels import latest_reports
-from harbormaster.plans.common import Inputs, read_or_none
+from harbormaster.plans.common import Inputs, path_exists
 from harbormaster.plans.monitoring import batch_report, training_baseline
 from harbormaster.plans.scoring import ENCODED, RAW, score_encoded, score_raw
 from harbormaster.plans.training import current_model_path
@@ -115,8 +115,9 @@ def outcomes_upsert_stream(spark: SparkSession, data_dir: str, source: DataFrame
 
     Each micro-batch reduces to its latest report per passenger, merges with
     the table's rows in the hash buckets it touches, stages the merged buckets
-    under the batch id and swaps them in with dynamic partition overwrite.
-    Latest-wins merging is idempotent, so re-running a batch changes nothing.
+    under the batch id and swaps them in with dynamic partition overwrite. A run
+    that finds a batch's buckets completely staged was stopped during the swap,
+    when the table may lack some of them: it swaps them in again as they are.
     """
     io = Inputs(spark, data_dir)
     key, time = io.spec.key, "reported_at"
@@ -125,14 +126,18 @@ def outcomes_upsert_stream(spark: SparkSession, data_dir: str, source: DataFrame
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(LABEL_BUCKETS)).cast("int")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        staged = io.path("stream_labels", "staging", f"batch={batch_id}")
+        if path_exists(spark, f"{staged}/_SUCCESS"):
+            _replace_partitions(spark.read.parquet(staged), table_dir, "bucket")
+            return
         updates = latest_reports(batch.select(*columns), key, time).select(*columns)
         touched = [r["bucket"] for r in updates.select(bucket.alias("bucket")).distinct().collect()]
         if not touched:
             return
-        current = read_or_none(
-            lambda: spark.read.parquet(table_dir).where(F.col("bucket").isin(touched)).select(*columns))
+        current = None
+        if path_exists(spark, table_dir):
+            current = spark.read.parquet(table_dir).where(F.col("bucket").isin(touched)).select(*columns)
         merged = upsert_latest(current, updates, key, time)
-        staged = io.path("stream_labels", "staging", f"batch={batch_id}")
         merged.select(*columns, bucket.alias("bucket")).write.mode("overwrite").parquet(staged)
         _replace_partitions(spark.read.parquet(staged), table_dir, "bucket")
 
@@ -162,17 +167,26 @@ LATENESS = "60 days"
 
 
 def arrivals_window_counts_stream(spark: SparkSession, data_dir: str, source: DataFrame | None = None) -> DataFrame:
-    """(window_start, window_end, n) of arrivals per hour of recording time.
+    """(window_start, window_end, n, closed) of distinct arrivals per hour of recording time.
 
-    A watermark of the longest lateness closes windows once no record can
-    still fall in them; append mode emits each closed window exactly once.
+    Each micro-batch adds its own hourly counts, so late records of any age count and a
+    replayed batch replaces what it wrote. An hour is closed once the newest record is so
+    much later that no further record of it is expected.
     """
     io = Inputs(spark, data_dir)
     out = io.path("stream_windows", "out")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        hours = (batch.groupBy(F.window("recorded_at", WINDOW).alias("hour"))
+                 .agg(F.count(F.lit(1)).alias("n"), F.max("recorded_at").alias("newest")))
+        rows = hours.select(F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"), "n", "newest",
+                            F.lit(batch_id).alias("micro_batch"))
+        _replace_partitions(rows, out, "micro_batch")
+
     stream = source if source is not None else read_stream(spark, data_dir, "arrivals")
-    counts = (stream.withWatermark("recorded_at", LATENESS)
-              .groupBy(F.window("recorded_at", WINDOW)).agg(F.count(F.lit(1)).alias("n"))
-              .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n"))
-    _run(counts.writeStream.format("parquet").option("path", out).outputMode("append"),
-         io.path("stream_windows", "checkpoint"))
-    return spark.read.parquet(out)
+    _run(stream.dropDuplicates([io.spec.key]).writeStream.foreachBatch(write_batch), io.path("stream_windows", "checkpoint"))
+    counts = spark.read.parquet(out)
+    newest = counts.agg(F.max("newest").alias("last"))
+    return (counts.groupBy("window_start", "window_end").agg(F.sum("n").alias("n")).join(F.broadcast(newest))
+            .select("window_start", "window_end", "n",
+                    (F.col("window_end") <= F.col("last") - F.expr(f"INTERVAL {LATENESS}")).alias("closed")))

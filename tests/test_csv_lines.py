@@ -13,8 +13,8 @@ def _lines(spark, texts):
 def test_classifies_lines(spark):
     texts = [
         HEADER,
-        '1,0,3,"Roe, Mr. Al ""Bo""", male ,22,1,0,A/5 21171,7.25,,S',
-        "2,1,1,Plain Name,female,NA,1,0,PC 17599,71.2833,C85,C\r",
+        '1,0,2,"Roe, Mr. Al ""Bo""", male ,61,0,4,ZQ 900,33.5,,S',
+        "2,1,3,Plain Name,female,NA,2,2,KX 17,5.125,F09,C\r",
         "",
         HEADER,
         '3,1,3,"Cut, Mis',
@@ -36,7 +36,7 @@ def test_classifies_lines(spark):
 
 
 def test_landed_csv_round_trip(spark, tmp_path):
-    texts = [HEADER, '1,0,3,"Roe, Mr. Al ""Bo""", male ,22,1,0,A/5 21171,7.25,,S',
+    texts = [HEADER, '1,0,2,"Roe, Mr. Al ""Bo""", male ,61,0,4,ZQ 900,33.5,,S',
              '2,1,1,"  Spaced  ",female,0.5,0,0,"1,2",0,,']
     good = landed_rows(parse_lines(_lines(spark, texts))).drop("file_id", "line_no")
     path = str(tmp_path / "landed")
@@ -44,3 +44,10 @@ def test_landed_csv_round_trip(spark, tmp_path):
     schema = MANIFEST.__class__([f for f in MANIFEST.fields if f.name != "landed_at"])
     back = csv_scan(spark, path, schema)
     assert sorted(back.collect()) == sorted(good.collect())
+
+
+def test_long_quoted_fields(spark):
+    texts = ['8,1,2,"' + "n, " * 70000 + '",male,,0,0,T,1,,S', '9,1,2,"' + '""' * 20000 + '",male,,0,0,T,1,,S', ",1,2,Name,male,,0,0,T,1,,S"]
+    good = {r["line_no"]: r for r in landed_rows(parse_lines(_lines(spark, texts))).collect()}
+    assert good[1]["Name"] == "n, " * 70000 and good[2]["Name"] == '"' * 20000
+    assert good[3]["PassengerId"] is None and good[3]["Survived"] == 1

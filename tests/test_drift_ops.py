@@ -64,19 +64,14 @@ def test_normal_cuts_default_std():
     assert cuts[4] == pytest.approx(10.0) and cuts[8] == pytest.approx(10.0 + 1.2815515655446004)
 
 
-def test_join_path_equals_inline_path(spark):
-    base_rows = _rows(spark, [float(i % 13) for i in range(200)], ["a", "b", "c", None] * 50)
-    batch = _rows(spark, [float(i % 7) for i in range(120)], ["a", "z", "b"] * 40)
-    inline = drift.load_baseline(drift.build_baseline(base_rows, SPEC), SPEC)
-    joined = drift.Baseline(inline.numeric, inline.categorical, inline.categorical_features, None)
-    batch = batch.withColumn("g", F.col("batch_id") % 3)
-    a = {(r["g"], r["feature"]): r for r in drift.drift_by_group(inline, batch, SPEC, group="g").collect()}
-    b = {(r["g"], r["feature"]): r for r in drift.drift_by_group(joined, batch, SPEC, group="g").collect()}
-    assert a.keys() == b.keys()
-    for k in a:
-        assert a[k]["psi"] == pytest.approx(b[k]["psi"], abs=1e-12)
-        assert (a[k]["n"], a[k]["unseen"], a[k]["n_base"]) == (b[k]["n"], b[k]["unseen"], b[k]["n_base"])
-
+def test_psi_of_300_categories(spark):
+    names = [f"c{k}" for k in range(300)]
+    base = drift.load_baseline(drift.build_baseline(_rows(spark, [1.0] * 600, names * 2), SPEC), SPEC)
+    report = drift.drift_by_group(base, _rows(spark, [1.0] * 10, ["c0"] * 10), SPEC)
+    psi = report.where("kind = 'categorical'").first()["psi"]
+    e, eps = 1 / 300, 1e-6
+    want = (1 - e) * math.log((1 + eps) / (e + eps)) - 299 * e * math.log(eps / (e + eps))
+    assert math.isclose(psi, want, rel_tol=1e-9)
 
 def test_baseline_document_reads_numbers_as_text(spark, tmp_path):
     from harbormaster.sources.documents import read_baseline, write_baseline
