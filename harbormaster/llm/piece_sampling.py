@@ -212,7 +212,7 @@ def segment(model_path: str, seed: int = SEED) -> Callable[[str, str], Column]:
         trie = piece_trie(model_path)
         keys = keys.to_numpy(zero_copy_only=False)
         pieces, sizes, restored = [], [np.zeros(0, np.int64)], []
-        for lo, hi in slices(texts, 1 << 22):
+        for lo, hi in slices(texts, 1 << 20):
             part = texts.slice(lo, hi - lo)
             found, counts = sample_texts(trie, part, keys[lo:hi])
             ends = np.cumsum(counts).tolist()
