@@ -144,7 +144,10 @@ def test_line_chunks(spark):
     docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], DOCS)
     kept = {r.doc_id: r.text for r in line_chunks.drop_repeated_lines(docs).collect()}
     assert kept[1] == shared and kept[4] == rows[3][1] and kept[5] is None and kept[6] == ""
-    assert len(kept.get(2, "")) < len(shared) / 2 and "own line" in kept[3] and len(kept[3]) < len(shared) / 2
+    earlier = {c.strip() for c in line_chunks.chunks(shared) if line_chunks.several_lines(c)}
+    for doc_id, text in rows[1:3]:
+        left = [c for c in line_chunks.chunks(text) if not line_chunks.several_lines(c) or c.strip() not in earlier]
+        assert kept.get(doc_id, "") == "".join(left) and len(kept.get(doc_id, "")) < len(text)
 
 
 def test_nearest_neighbours_recall(spark):
