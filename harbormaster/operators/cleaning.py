@@ -143,7 +143,7 @@ def prepare(manifest: DataFrame, spec: FeatureSpec, fit_on: str = "all") -> tupl
     fit_on="train" learns them from the train rows only, so test rows never shape them.
     Returns (PassengerId, split, label, features...) and the fill values.
     """
-    distinct = keyed_split(dedupe_rows(manifest, spec.key), spec)
+    distinct = keyed_split(select_features(manifest, spec).distinct(), spec)
     fit_rows = distinct if fit_on == "all" else distinct.where(F.col("split") == "train")
     fills = fit_fill_values(fit_rows, spec)
     prepared = apply_preparation(distinct, spec, fills, keep=[spec.key, "split", spec.label])

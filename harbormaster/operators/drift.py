@@ -51,28 +51,52 @@ def numeric_long(df: DataFrame, columns, ids=()) -> DataFrame:
     ])))
 
 
+def exact_cuts(long: DataFrame, fractions: list[float]) -> DataFrame:
+    """(feature, cuts) from (feature, value): the values at rank fraction * (n - 1), linearly interpolated.
+
+    Equal values are counted first and the distinct ones range-partitioned. A running count within
+    each partition, added to the sizes of the partitions before it, then gives every value's
+    ranks, so no task holds a whole feature. Only those sizes, one per partition and feature, are broadcast.
+    """
+    counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
+    placed = counts.repartitionByRange("feature", "value").withColumn("part", F.spark_partition_id()).checkpoint()
+    feature = Window.partitionBy("feature")
+    earlier = F.sum("size").over(feature.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    sizes = placed.groupBy("feature", "part").agg(F.sum("n").alias("size")).select(
+        "feature", "part", F.coalesce(earlier, F.lit(0)).alias("before"), F.sum("size").over(feature).alias("total"))
+    within = Window.partitionBy("feature", "part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (placed.withColumn("upto", F.sum("n").over(within)).join(F.broadcast(sizes), ["feature", "part"])
+              .select("feature", "value", "total", "n", (F.col("before") + F.col("upto")).alias("upto")))
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("upto")) & (rank >= F.col("upto") - F.col("n")), F.col("value")))
+
+    places = [(F.col("total") - 1) * F.lit(p) for p in fractions]
+    found = ranked.groupBy("feature").agg(F.max("total").alias("total"), *[
+        value_at(side(place)).alias(f"{name}_{k}")
+        for k, place in enumerate(places) for name, side in (("low", F.floor), ("high", F.ceil))])
+    cuts = [F.when(F.col(f"low_{k}") == F.col(f"high_{k}"), F.col(f"low_{k}")).otherwise(
+        (F.ceil(place) - place) * F.col(f"low_{k}") + (place - F.floor(place)) * F.col(f"high_{k}"))
+        for k, place in enumerate(places)]
+    return found.select("feature", F.array(*cuts).alias("cuts"))
+
+
 def quantile_edges(df: DataFrame, columns, buckets: int = BUCKETS, exact: bool = True,
                    accuracy: int = 10000) -> DataFrame:
     """(feature, n, mean, std, cuts) over present values.
 
     exact=True: cut k is the value at rank k/buckets * (n - 1), linearly
-    interpolated (Spark's ``percentile``). Its buffer holds one counter per
-    distinct value of a feature, merged map-side first.
+    interpolated.
     exact=False: ``percentile_approx`` with rank error about n / accuracy and a
     bounded sketch per task; every cut is a value of the column.
     """
     fr = decile_fractions(buckets)
     long = numeric_long(df, columns).where(F.col("value").isNotNull())
+    stats = [F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std")]
     if exact:
-        q = F.percentile(F.col("value"), F.array(*[F.lit(p) for p in fr]))
-    else:
-        q = F.percentile_approx(F.col("value"), F.array(*[F.lit(p) for p in fr]), accuracy)
-    return long.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        q.alias("cuts"),
-    )
+        return long.groupBy("feature").agg(*stats).join(exact_cuts(long, fr), "feature")
+    sketch = F.percentile_approx(F.col("value"), F.array(*[F.lit(p) for p in fr]), accuracy)
+    return long.groupBy("feature").agg(*stats, sketch.alias("cuts"))
 
 
 def binned_counts(df: DataFrame, cuts: dict[str, list[float]], group: list[str],

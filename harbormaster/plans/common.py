@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harbormaster.operators.cleaning import dedupe_rows, keyed_split
+from harbormaster.operators.cleaning import dedupe_rows, keyed_split, select_features
 from harbormaster.settings import dataset_home
 from harbormaster.sources.tables import read_table
 from harbormaster.spec import PASSENGERS, FeatureSpec
@@ -40,24 +40,16 @@ class Inputs:
         return keyed_split(self.distinct_manifest(), self.spec)
 
     def train_rows(self) -> DataFrame:
-        """Raw, distinct manifest rows of the train split."""
-        return self.split_manifest().where(F.col("split") == "train").drop("h", "split", "fold")
+        """Key, label and raw features of the distinct manifest rows of the train split."""
+        distinct = select_features(self.manifest(), self.spec).distinct()
+        return keyed_split(distinct, self.spec).where(F.col("split") == "train").drop("h", "split", "fold")
 
     def distinct_arrivals(self) -> DataFrame:
-        return dedupe_rows(self.table("arrivals"), self.spec.key)
+        """Key, batch and raw features of each arrival; copies are equal in every column."""
+        return self.table("arrivals").select(self.spec.key, "batch_id", *self.spec.features).distinct()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, in whatever store the path names."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
-
-
-def read_or_none(fn):
-    """Run a reader; None when its path does not exist yet."""
-    try:
-        return fn()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise

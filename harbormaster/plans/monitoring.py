@@ -3,10 +3,13 @@
 The baseline is built from the raw (not imputed, not encoded) train rows of the
 manifest and compared with raw arrivals, so fill values never look like drift.
 It is stored as one JSON document and every comparison reads it back from there.
+Jobs that take ``baseline`` compare with an existing document at that path instead.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +33,10 @@ def store_baseline(io: Inputs, rows: DataFrame, name: str = "baseline", exact: b
     return read_baseline(io.spark, path)
 
 
-def training_baseline(io: Inputs, exact: bool = True) -> drift.Baseline:
+def training_baseline(io: Inputs, exact: bool = True, stored: str | None = None) -> drift.Baseline:
+    """The baseline document at the path ``stored``, or else a new one of the train rows."""
+    if stored is not None:
+        return drift.load_baseline(read_baseline(io.spark, stored), io.spec)
     name = "baseline" if exact else "baseline_approx"
     return drift.load_baseline(store_baseline(io, io.train_rows(), name, exact), io.spec)
 
@@ -114,14 +120,14 @@ def monitored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.monitored_features(baseline.unionByName(label), io.table("arrivals").columns)
 
 
-def report(io: Inputs, exact: bool = True) -> DataFrame:
+def report(io: Inputs, exact: bool = True, baseline: str | None = None) -> DataFrame:
     """Full per-feature report of all distinct arrivals against the stored baseline."""
-    return drift.drift_by_group(training_baseline(io, exact), io.distinct_arrivals(), io.spec)
+    return drift.drift_by_group(training_baseline(io, exact, baseline), io.distinct_arrivals(), io.spec)
 
 
-def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_report(spark: SparkSession, data_dir: str, baseline: str | None = None) -> DataFrame:
     """(feature, kind, psi, n) for every monitored feature."""
-    return report(Inputs(spark, data_dir)).select("feature", "kind", "psi", "n")
+    return report(Inputs(spark, data_dir), baseline=baseline).select("feature", "kind", "psi", "n")
 
 
 def approx_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,20 +135,22 @@ def approx_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(Inputs(spark, data_dir), exact=False).select("feature", "kind", "psi", "n")
 
 
-def drift_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_verdict(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD,
+                  baseline: str | None = None) -> DataFrame:
     """(n_features, mean_psi, threshold, retrain) over drift_report."""
-    return drift.verdict(drift_report(spark, data_dir), THRESHOLD)
+    return drift.verdict(drift_report(spark, data_dir, baseline), threshold)
 
 
-def batch_report(io: Inputs, base: drift.Baseline, batch: DataFrame) -> DataFrame:
+def batch_report(io: Inputs, base: drift.Baseline, batch: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     rep = drift.drift_by_group(base, batch, io.spec, group="batch_id")
-    return drift.with_verdict(rep, THRESHOLD, group="batch_id")
+    return drift.with_verdict(rep, threshold, group="batch_id")
 
 
-def drift_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_by_batch(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD,
+                   baseline: str | None = None) -> DataFrame:
     """(batch_id, feature, kind, psi, n, mean_psi, retrain): each delivery batch judged alone."""
     io = Inputs(spark, data_dir)
-    rep = batch_report(io, training_baseline(io), io.distinct_arrivals())
+    rep = batch_report(io, training_baseline(io, stored=baseline), io.distinct_arrivals(), threshold)
     return rep.select("batch_id", "feature", "kind", "psi", "n", "mean_psi", "retrain")
 
 
@@ -154,7 +162,8 @@ def unseen_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.select("batch_id", "feature", "n", "unseen", "unseen_share")
 
 
-def drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_check(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD,
+                baseline: str | None = None) -> DataFrame:
     """The monitoring job: per-feature PSI, their mean and the retrain decision.
 
     When the decision is to retrain, the training job runs again on the train
@@ -164,7 +173,7 @@ def drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     io = Inputs(spark, data_dir)
     path = io.path("drift_check")
-    checked = drift.with_verdict(report(io), THRESHOLD).select(
+    checked = drift.with_verdict(report(io, baseline=baseline), threshold).select(
         "feature", "kind", "psi", "n", "mean_psi", "retrain")
     checked.write.mode("overwrite").parquet(path)
     result = spark.read.parquet(path)
@@ -173,52 +182,34 @@ def drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
-def drift_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_replay(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """(batch_id, version, baseline_rows, mean_psi, retrain): the monitor replayed in batch order.
 
     Batches are judged against the current baseline; after a batch that
     triggers a retrain, the baseline becomes that of the retraining history
     (train rows plus arrivals labelled up to that batch). Each pass judges all
-    remaining batches in one grouped job and stops at the first retrain, so
-    the number of passes is one more than the number of retrains.
+    batches after the last retrain in one grouped job and keeps those up to the
+    next one, so the number of passes is one more than the number of retrains.
     """
     from harbormaster.plans.training import labelled_history
 
     io = Inputs(spark, data_dir)
-    arrivals = io.distinct_arrivals()
-    batches = [r["batch_id"] for r in arrivals.select("batch_id").distinct().orderBy("batch_id").collect()]
-    version, rows = 0, io.train_rows()
-    baseline = store_baseline(io, rows, "replay/baseline_v0")
-    baseline_rows = rows.count()
-    results, pos = [], 0
-    while pos < len(batches):
-        base = drift.load_baseline(baseline, io.spec)
-        pending = arrivals.where(F.col("batch_id").isin(batches[pos:]))
-        verdicts = {r["batch_id"]: (r["mean_psi"], r["retrain"]) for r in
-                    drift.verdict(drift.drift_by_group(base, pending, io.spec, group="batch_id"),
-                                  THRESHOLD, group="batch_id").collect()}
-        fired = None
-        for b in batches[pos:]:
-            mean_psi, retrain = verdicts.get(b, (0.0, False))
-            results.append((b, version, baseline_rows, float(mean_psi), bool(retrain)))
-            pos += 1
-            if retrain:
-                fired = b
-                break
-        if fired is None:
-            break
-        version += 1
-        history = labelled_history(io, max_batch=fired)
-        path = io.path("replay", f"history_v{version}")
-        history.write.mode("overwrite").parquet(path)
-        rows = spark.read.parquet(path)
-        baseline = store_baseline(io, rows, f"replay/baseline_v{version}")
-        baseline_rows = rows.count()
-    out = spark.createDataFrame(
-        results, "batch_id bigint, version int, baseline_rows bigint, mean_psi double, retrain boolean")
-    path = io.path("replay", "judged")
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    pending, rows, passes, fired = io.distinct_arrivals(), io.train_rows(), [], None
+    while not passes or fired is not None:
+        version = len(passes)
+        if version:
+            history = io.path("replay", f"history_v{version}")
+            labelled_history(io, max_batch=fired).write.mode("overwrite").parquet(history)
+            rows, pending = spark.read.parquet(history), pending.where(F.col("batch_id") > fired)
+        base = drift.load_baseline(store_baseline(io, rows, f"replay/baseline_v{version}"), io.spec)
+        verdicts = drift.verdict(drift.drift_by_group(base, pending, io.spec, group="batch_id"), threshold, group="batch_id")
+        judged = io.path("replay", f"judged_v{version}")
+        verdicts.select("batch_id", F.lit(version).alias("version"), F.lit(rows.count()).cast("bigint").alias("baseline_rows"),
+                        "mean_psi", "retrain").write.mode("overwrite").parquet(judged)
+        found = spark.read.parquet(judged)
+        fired = found.where("retrain").agg(F.min("batch_id")).first()[0]
+        passes.append(found if fired is None else found.where(F.col("batch_id") <= fired))
+    return reduce(DataFrame.unionAll, passes)
 
 
 # SQL statements (DuckDB dialect) of what each job above returns.

@@ -19,7 +19,7 @@ from harbormaster.operators import cleaning, metrics, models
 from harbormaster.operators.labels import labelled_arrivals as attach_labels
 from harbormaster.operators.labels import latest_reports
 from harbormaster.operators.labels import retrain_history as history_rows
-from harbormaster.plans.common import Inputs, read_or_none
+from harbormaster.plans.common import Inputs, path_exists
 from harbormaster.plans.preparation import PREPARED_COLUMNS, read_prepared, write_prepared
 from harbormaster.sources.documents import (
     METRICS_DOCUMENT,
@@ -67,10 +67,12 @@ def train_run(io: Inputs) -> DataFrame:
 
 def current_run(io: Inputs) -> DataFrame:
     """The stored run record, training first when there is none yet."""
-    record = read_or_none(lambda: read_json_rows(io.spark, io.path("training", "run"), RUN_RECORD))
-    if record is None or record.limit(1).count() == 0:
-        record = train_run(io)
-    return record
+    path = io.path("training", "run")
+    if path_exists(io.spark, path):
+        record = read_json_rows(io.spark, path, RUN_RECORD)
+        if not record.isEmpty():
+            return record
+    return train_run(io)
 
 
 def current_model_path(io: Inputs) -> str:
@@ -246,13 +248,13 @@ def retrain(io: Inputs) -> DataFrame:
                         "accuracy", "f1")
 
 
-def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(retrain, train_rows, accuracy, f1): refit only when the drift check fires."""
+def retrain_on_drift(spark: SparkSession, data_dir: str, threshold: float | None = None) -> DataFrame:
+    """(retrain, train_rows, accuracy, f1): refit only when the mean PSI exceeds the threshold."""
     from harbormaster.plans.monitoring import THRESHOLD, report
     from harbormaster.operators.drift import verdict
 
     io = Inputs(spark, data_dir)
-    fire = verdict(report(io), THRESHOLD).first()["retrain"]
+    fire = verdict(report(io), THRESHOLD if threshold is None else threshold).first()["retrain"]
     if fire:
         out = retrain(io)
         path = io.path("retrained", "result")

@@ -1,12 +1,16 @@
 """PSI properties and edge cases on small built tables."""
 
 import math
+import os
+import shutil
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from harbormaster.operators import drift
 from harbormaster.functions.columns import bin_index
+from harbormaster.plans import monitoring
 from harbormaster.spec import FeatureSpec
 
 SPEC = FeatureSpec(numeric=("x",), categorical=("c",), features=("x", "c"))
@@ -83,3 +87,36 @@ def test_baseline_document_reads_numbers_as_text(spark, tmp_path):
         write_baseline(built, path, numbers_as_text=as_text)
         back = read_baseline(spark, path).select("feature", "mean", "std", "n", "value_counts")
         assert sorted(back.collect()) == sorted(built.select("feature", "mean", "std", "n", "value_counts").collect())
+
+
+def test_exact_cuts_equal_numpy(spark):
+    random = np.random.default_rng(5)
+    columns = {"a": random.standard_normal(5000), "b": random.integers(0, 4, 5000).astype(float), "c": np.full(5000, 7.5)}
+    rows = spark.createDataFrame([tuple(map(float, r)) for r in zip(*columns.values())], "a double, b double, c double")
+    found = {r["feature"]: r["cuts"] for r in drift.quantile_edges(rows, list(columns)).collect()}
+    for name, values in columns.items():
+        assert found[name] == pytest.approx(np.quantile(values, np.arange(1, 10) / 10).tolist(), rel=1e-12, abs=1e-12)
+
+
+def test_a_given_baseline_replaces_the_history(spark, sf001, tmp_path):
+    """With a stored document, a drift job needs the arrivals only."""
+    shutil.copy(os.path.join(sf001, "arrivals.parquet"), tmp_path)
+    want = monitoring.drift_report(spark, sf001).collect()
+    path = monitoring.Inputs(spark, sf001).path("baseline")
+    assert sorted(monitoring.drift_report(spark, str(tmp_path), baseline=path).collect()) == sorted(want)
+    assert monitoring.drift_verdict(spark, str(tmp_path), threshold=0.0, baseline=path).first()["retrain"]
+    assert not monitoring.drift_verdict(spark, str(tmp_path), threshold=99.0, baseline=path).first()["retrain"]
+
+
+def test_replay_follows_batches_up_to_the_first_retrain(spark, data_root):
+    data = os.path.join(data_root, "sf0.001")
+    single = {r["batch_id"]: r["mean_psi"] for r in monitoring.drift_by_batch(spark, data).collect()}
+    threshold = sorted(single.values())[-2]  # one batch at least exceeds it
+    rows = sorted(monitoring.drift_replay(spark, data, threshold).collect())
+    assert [r["batch_id"] for r in rows] == sorted(single)
+    assert all(r["mean_psi"] == pytest.approx(single[r["batch_id"]]) for r in rows if r["version"] == 0)
+    retrains = 0
+    for r in rows:
+        assert r["version"] == retrains and r["retrain"] == (r["mean_psi"] > threshold)
+        retrains += r["retrain"]
+    assert retrains
