@@ -76,6 +76,19 @@ class Strings:
         return first, sizes, trigger[first], (mixed(ends) >> np.uint64(32)).astype(np.uint32)
 
 
+def planes(numbers: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then their second bytes, and so on. The high bytes of sorted or
+    small numbers are alike, so shuffles compress them away."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def from_planes(cells: list[bytes], kind: type) -> np.ndarray:
+    """The numbers of several cells in a row."""
+    size = np.dtype(kind).itemsize
+    rows = np.concatenate([np.frombuffer(cell, np.uint8).reshape(size, -1).T for cell in cells])
+    return np.ascontiguousarray(rows).view(kind).ravel()
+
+
 def packed(keys: np.ndarray, phrases: np.ndarray, docs: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
     """Deal hashes to buckets by key. Of equal phrases only the first document's has to travel to
     its key's bucket; the others are known to repeat it and are spread over all buckets."""
@@ -97,9 +110,9 @@ def packed(keys: np.ndarray, phrases: np.ndarray, docs: np.ndarray, buckets: int
         new, old = here[~known[here]], here[known[here]]
         rows["bucket"].append(int(b))
         for prefix, which in (("", new), ("known_", old)):
-            rows[f"{prefix}keys"].append(keys[which].tobytes())
-            rows[f"{prefix}phrases"].append(phrases[which].tobytes())
-            rows[f"{prefix}docs"].append(docs[which].tobytes())
+            rows[f"{prefix}keys"].append(planes(keys[which]))
+            rows[f"{prefix}phrases"].append(planes(phrases[which]))
+            rows[f"{prefix}docs"].append(planes(docs[which]))
     yield pa.RecordBatch.from_pydict(rows, schema=pa.schema(
         [("bucket", pa.int32()), *((name, pa.binary()) for name in list(rows)[1:])]))
 
@@ -107,7 +120,7 @@ def packed(keys: np.ndarray, phrases: np.ndarray, docs: np.ndarray, buckets: int
 def resolve(rows: pa.Table) -> pa.Table:
     """Phrases of one bucket that repeat an earlier document's, and those that might in part."""
     def column(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
+        return from_planes(rows.column(name).to_pylist(), kind)
 
     keys, phrases, docs = column("keys", np.uint64), column("phrases", np.uint32), column("docs", np.int64)
     order = np.lexsort((docs, phrases, keys))
