@@ -13,6 +13,7 @@ Hashes travel in packed arrays, in buckets whose number grows with the text.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from harbormaster.llm.jaccard_join import mixed
 from harbormaster.llm.texts import read_documents, text_blocks
+from harbormaster.settings import shared_root
 
 LENGTH = 50
 TRIGGER = 24
@@ -259,7 +261,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def listed(found: DataFrame, name: str) -> DataFrame:
         return found.groupBy("doc").agg(F.collect_list(F.struct("key", "phrase")).alias(name))
 
-    found = resolved(texts.select("doc", "text").mapInArrow(lambda x: pack_phrases(x, buckets), PACKED)).checkpoint()
+    path = f"{shared_root(docs.sparkSession)}/phrases-{uuid.uuid4().hex}"
+    resolved(texts.select("doc", "text").mapInArrow(lambda x: pack_phrases(x, buckets), PACKED)).write.parquet(path)
+    found = docs.sparkSession.read.parquet(path)
     unsure = texts.join(listed(found.where("not repeats"), "unsure"), "doc").select("doc", "text", "unsure")
     strings = resolved(unsure.mapInArrow(lambda x: pack_strings(x, buckets), PACKED)).where("repeats")
     none = F.array().cast("array<struct<key: bigint, phrase: int>>")
