@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +28,10 @@ from harbormaster.llm.texts import read_documents, slices, utf8_rows
 SHARPNESS = 2.0
 SEED = 17
 # Every path to a byte covers the same bytes, so a constant factor per byte changes no
-# share; this one keeps the sums of common words near 1.
+# share; this one keeps the sums of common words near 1. Characters spelled in bytes shrink
+# them by up to 1e8 a byte, so sums are scaled back before they leave the range of doubles.
 PER_BYTE = 20.0
-RESCALE_EVERY = 64
+RESCALE_EVERY = 16
 
 
 class PieceTrie:
@@ -62,11 +62,17 @@ class PieceTrie:
                 weight[node] = (1.0 - model.get_score(i)) ** -sharpness * PER_BYTE ** len(self.spelled[i])
         self.piece, self.weight = np.array(piece, np.int32), np.array(weight)
         self.byte_weight = float(size) ** -sharpness * PER_BYTE
-        self.next = np.zeros((len(children), 256), np.int32)
-        for node, by_byte in enumerate(children):
-            self.next[node, list(by_byte)] = list(by_byte.values())
+        # Sorted node * 256 + byte, and the child each leads to: far smaller than a table of all bytes.
+        edges = sorted((256 * node + byte, child) for node, by_byte in enumerate(children) for byte, child in by_byte.items())
+        self.edges, self.children = np.array(edges, np.int32).reshape(-1, 2).T.copy()
         self.longest = max(map(len, self.spelled))
 
+    def follow(self, node: np.ndarray, byte: np.ndarray) -> np.ndarray:
+        """The child of each node by a byte; 0 if it has none."""
+        edge = 256 * node + byte
+        at = np.minimum(np.searchsorted(self.edges, edge), len(self.edges) - 1)
+        return np.where(self.edges[at] == edge, self.children[at], 0)
+
     def decode(self, ids: list[int]) -> str:
         """The text of a segmentation, without the space that precedes its first word."""
         return b"".join(map(self.spelled.__getitem__, ids))[1:].decode("utf-8")
@@ -82,7 +88,7 @@ class PieceTrie:
         start, node, found = np.arange(len(data)), np.zeros(len(data), np.int32), []
         at = start
         while len(start):
-            node = self.next[node, data[at]]
+            node = self.follow(node, data[at])
             on = np.flatnonzero(node)
             start, node, at = start[on], node[on], at[on]
             ends = np.flatnonzero(self.piece[node] >= 0)
@@ -172,12 +178,6 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
-def piece_trie(path: str) -> PieceTrie:
-    """One trie for each Python worker, kept between its tasks."""
-    return PieceTrie(path)
-
-
 def sample_texts(trie: PieceTrie, texts: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pieces of all texts in a row, and the number of pieces of each text; an empty text has none."""
     filled = pc.fill_null(texts, "")
@@ -200,16 +200,17 @@ def sample_texts(trie: PieceTrie, texts: pa.Array, keys: np.ndarray) -> tuple[np
     return pieces, sizes
 
 
-def segment(model_path: str, seed: int = SEED) -> Callable[[str, str], Column]:
+def segment(spark: SparkSession, model_path: str, seed: int = SEED) -> Callable[[str, str], Column]:
     """A column function (text, key) -> struct(pieces, n_pieces, restored).
 
     ``restored`` tells that decoding the pieces gives the text back. A null text has no
     pieces, like an empty one. Rows with equal keys and texts get equal segmentations.
     """
+    model = spark.sparkContext.broadcast(PieceTrie(model_path))
 
     @F.arrow_udf("struct<pieces: array<int>, n_pieces: int, restored: boolean>")
     def draw(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        trie = piece_trie(model_path)
+        trie = model.value
         keys = keys.to_numpy(zero_copy_only=False)
         pieces, sizes, restored = [], [np.zeros(0, np.int64)], []
         for lo, hi in slices(texts, 1 << 20):
@@ -240,7 +241,7 @@ def segment_documents(docs: DataFrame, model_path: str | None = None) -> DataFra
 
     The vocabulary is ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR unless a path is given.
     """
-    found = segment(model_path or default_model())("text", "doc_id").alias("found")
+    found = segment(docs.sparkSession, model_path or default_model())("text", "doc_id").alias("found")
     return docs.select("doc_id", found).select("doc_id", "found.*")
 
 

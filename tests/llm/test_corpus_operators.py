@@ -103,7 +103,7 @@ def test_sampled_pieces_restore_the_text(docs):
 
 def test_pieces_are_drawn_by_weight():
     """All segmentations of one word appear as often as their weights say."""
-    trie = piece_sampling.piece_trie(piece_sampling.default_model())
+    trie = piece_sampling.PieceTrie(piece_sampling.default_model())
     lattices = piece_sampling.WordLattices(trie, pa.array(["the"]))
     n = 200_000
     pieces, counts = lattices.sample(np.repeat(lattices.last, n), piece_sampling.mixed(np.arange(n, dtype=np.uint64)))
@@ -116,7 +116,7 @@ def test_pieces_are_drawn_by_weight():
             if i > 258 and spelled and left.startswith(spelled):
                 node = 0
                 for byte in spelled:
-                    node = trie.next[node, byte]
+                    node = int(trie.follow(np.array([node]), byte)[0])
                 extend(left[len(spelled) :], (*path, i), weight * trie.weight[node])
 
     extend(b" the", (), 1.0)
@@ -126,6 +126,15 @@ def test_pieces_are_drawn_by_weight():
     assert abs(share - weights[best] / sum(weights.values())) < 0.02
 
 
+def test_long_runs_of_characters_spelled_in_bytes_leave_other_texts_alone():
+    trie = piece_sampling.PieceTrie(piece_sampling.default_model())
+    unusual, usual = "\U0001F9FF" * 400, prose(6)
+    both, counts = piece_sampling.sample_texts(trie, pa.array([unusual, usual]), np.array([1, 2]))
+    alone, _ = piece_sampling.sample_texts(trie, pa.array([usual]), np.array([2]))
+    assert trie.decode(both[: counts[0]].tolist()) == unusual
+    assert both[counts[0] :].tolist() == alone.tolist()
+
+
 def test_benchmark_passages_with_edits(spark):
     item = prose(7, 30)
     edited = item[:50] + "#" + item[51:120] + item[122:]
