@@ -99,7 +99,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     found = repeated_chunks(docs).withColumnRenamed("doc_id", "_chunks_of").withColumnRenamed("repeated", "_repeated")
     joined = docs.join(found, docs.doc_id == F.col("_chunks_of"), "left")
-    kept = F.arrow_udf(keep_lines, "string")(F.when(F.col("_repeated").isNotNull(), F.col("text")), F.col("_repeated"))
+    cut = F.arrow_udf(keep_lines, "string").asNondeterministic()  # else the filter below runs it a second time
+    kept = cut(F.when(F.col("_repeated").isNotNull(), F.col("text")), F.col("_repeated"))
     changed = joined.withColumn("_kept", kept).where(F.col("_repeated").isNull() | (F.trim("_kept") != ""))
     text = F.coalesce("_kept", "text")
     columns = {"text": text, "n_chars": F.length(text).cast("long")}
