@@ -6,6 +6,7 @@ random projection, again and again; all vectors are then routed to its leaves. A
 walks all trees at once: one priority queue holds the open branches of every tree, nearest
 first. The vectors in the leaves it reaches are ranked by their exact inner product.
 How many leaves a query visits is measured on the sample, to reach the wanted recall.
+The nearest leaves come first: what they hold sets a floor that spares most later candidates.
 """
 
 from __future__ import annotations
@@ -29,9 +30,10 @@ LEAF_VECTORS = 512
 RECALL = 0.95
 # Queries tried on the sample to see how many leaves that takes.
 TRIALS = 200
-# The best of so many vectors are every query's first candidates. The last of them is a floor
-# that spares the search worse ones.
-FLOOR_SAMPLE = 2000
+# The best of so many vectors are every query's first candidates.
+FIRST_VECTORS = 2000
+# Leaves of each tree, on average, that are searched before the floor is raised.
+NEAR_LEAVES = 2
 
 
 @dataclass(frozen=True)
@@ -144,12 +146,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS
     """query_id, rank, vec_id and score of the nearest vectors found for each query, itself excluded.
 
     Rows with equal vectors tie and go by vec_id, so no more than ``neighbours`` + 1 of them
-    can be among the nearest; only those are indexed, however many copies there are.
+    can be among the nearest; only those are indexed, however many copies there are. Queries
+    with equal vectors are searched as one, for one vector more, as each may find itself.
     """
-    spark = vectors.sparkSession
-    every, asked = usable(vectors), usable(queries)
+    spark, wanted = vectors.sparkSession, neighbours + 1
+    every = usable(vectors)
     copies = Window.partitionBy("vector").orderBy("vec_id")
-    indexed = every.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= neighbours + 1).drop("copy")
+    indexed = every.withColumn("copy", F.dense_rank().over(copies)).where(F.col("copy") <= wanted).drop("copy").distinct()
+    spelled = F.concat_ws(" ", F.col("vector").cast("array<string>"))
+    asked = usable(queries).withColumn("question", F.unhex(F.md5(spelled)))
+    questions = asked.groupBy("question").agg(F.first("vector").alias("vector"))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     count, longest = every.agg(F.count("*"), F.max(length)).first()
     if not count:
@@ -159,7 +165,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS
     fitted = fit_forest(sample, longest, count)
     visits = visits_needed(fitted, sample, neighbours, recall)
     forest = spark.sparkContext.broadcast(fitted)
-    few = spark.sparkContext.broadcast((chosen.column("vec_id").to_numpy()[:FLOOR_SAMPLE], sample[:FLOOR_SAMPLE]))
+    few = spark.sparkContext.broadcast(chosen.slice(0, FIRST_VECTORS).combine_chunks())
 
     def route(batches):
         for batch in batches:
@@ -172,56 +178,60 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS
                      *(batch.column(name).take(pa.array(rows)) for name in ("vec_id", "vector"))],
                     names=["tree", "leaf", "vec_id", "vector"])
 
-    def walk(batches):
-        ids, others = few.value
-        for batch in batches:
-            if batch.num_rows:
-                asked = matrix(batch.column("vector"))
-                reached = [forest.value.search(query, visits) for query in asked]
-                scores = np.where(batch.column("vec_id").to_numpy()[:, None] == ids, -np.inf, asked @ others.T)
-                floor = -np.partition(-scores, neighbours - 1)[:, neighbours - 1] if len(ids) >= neighbours else scores[:, 0] - np.inf
-                rows = np.repeat(np.arange(batch.num_rows), [len(x) for x in reached])
-                tree, leaf = np.array([x for found in reached for x in found], np.int32).T
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(tree), pa.array(leaf), *(batch.column(name).take(pa.array(rows)) for name in ("vec_id", "vector")),
-                     pa.array((floor - 1e-9 * np.abs(floor))[rows])],
-                    names=["tree", "leaf", "vec_id", "vector", "floor"])
-
-    def first_candidates(batches):
-        ids, others = few.value
-        for batch in batches:
-            asked = batch.column("vec_id").to_numpy()
-            scores = np.einsum("qd,vd->qv", matrix(batch.column("vector")), others) if len(asked) else np.zeros((0, len(ids)))
-            row, column = np.nonzero(asked[:, None] != ids)
-            query, other, scores = asked[row], ids[column], scores[row, column]
-            top = best(query, other, scores, neighbours)
-            yield pa.RecordBatch.from_arrays([pa.array(x[top]) for x in (query, other, scores)], names=["query_id", "vec_id", "score"])
-
-    def rank(queries: pa.Table, members: pa.Table) -> pa.Table:
-        found = []
-        if len(queries) and len(members):
-            vec, vectors = members.column("vec_id").to_numpy(), matrix(members.column("vector"))
-            ids, asked = queries.column("vec_id").to_numpy(), matrix(queries.column("vector"))
-            floor = queries.column("floor").to_numpy()
-            for at in range(0, len(ids), 256):
+    def walk(begin, end):
+        """Send each question to the leaves that its search reaches from place ``begin`` up to ``end``."""
+        def send(batches):
+            for batch in batches:
+                reached = [forest.value.search(query, end)[begin:] for query in matrix(batch.column("vector"))] if batch.num_rows else []
+                if any(reached):
+                    rows = pa.array(np.repeat(np.arange(batch.num_rows), [len(x) for x in reached]))
+                    tree, leaf = np.array([x for found in reached for x in found], np.int32).T
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(tree), pa.array(leaf), *(batch.column(name).take(rows) for name in ("question", "vector", "floor"))],
+                        names=["tree", "leaf", "question", "vector", "floor"])
+        return send
+
+    def rank(questions: pa.Table | pa.RecordBatch, members: pa.Table, floor: np.ndarray) -> pa.Table:
+        """The best members for each question, as far as they reach its floor."""
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if len(floor) and len(members):
+            vec, vectors, asked = members.column("vec_id").to_numpy(), matrix(members.column("vector")), matrix(questions.column("vector"))
+            for at in range(0, len(asked), 256):
                 scores = np.einsum("qd,vd->qv", asked[at : at + 256], vectors)
                 row, column = np.nonzero(scores >= floor[at : at + 256, None])
-                query, other, scores = ids[at + row], vec[column], scores[row, column]
-                query, other, scores = (x[query != other] for x in (query, other, scores))
-                top = best(query, other, scores, neighbours)
-                found.append((query[top], other[top], scores[top]))
-        columns = [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
-
-    kind = f"tree int, leaf int, vec_id bigint, vector {dict(every.dtypes)['vector']}"
-    candidates = (asked.mapInArrow(walk, kind + ", floor double").groupBy("tree", "leaf")
-                  .cogroup(indexed.mapInArrow(route, kind).groupBy("tree", "leaf"))
-                  .applyInArrow(rank, "query_id bigint, vec_id bigint, score double")
-                  .unionAll(asked.mapInArrow(first_candidates, "query_id bigint, vec_id bigint, score double")))
-    place = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = candidates.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    return (ranked.withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= neighbours)
-            .select("query_id", "rank", "vec_id", "score"))
+                row, other, scores = at + row, vec[column], scores[row, column]
+                top = best(row, other, scores, wanted)
+                found.append((row[top], other[top], scores[top]))
+        row, other, scores = map(np.concatenate, zip(*found))
+        return pa.table({"question": questions.column("question").take(pa.array(row)), "vec_id": other, "score": scores})
+
+    def rank_few(batches):
+        for batch in batches:
+            yield from rank(batch, few.value, np.full(batch.num_rows, -np.inf)).to_batches()
+
+    def rank_leaf(questions: pa.Table, members: pa.Table) -> pa.Table:
+        floor = questions.column("floor").to_numpy()
+        return rank(questions, members, floor - 1e-9 * np.abs(floor))  # sums may be rounded in another order
+
+    def ranked(candidates: DataFrame, key: str, limit: int) -> DataFrame:
+        place = Window.partitionBy(key).orderBy(F.desc("score"), "vec_id")
+        return (candidates.groupBy(key, "vec_id").agg(F.max("score").alias("score"))
+                .withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= limit))
+
+    kind, result = dict(every.dtypes)["vector"], "question binary, vec_id bigint, score double"
+    leaves = indexed.mapInArrow(route, f"tree int, leaf int, vec_id bigint, vector {kind}").groupBy("tree", "leaf")
+    found = questions.mapInArrow(rank_few, result).checkpoint()
+    near = min(visits, NEAR_LEAVES * TREES)
+    for begin, end in ((0, near), (near, visits)):
+        if begin < end:
+            least = F.when(F.count("*") == wanted, F.min("score")).otherwise(float("-inf"))
+            floors = found.groupBy("question").agg(least.alias("floor"))
+            sent = questions.join(floors, "question").mapInArrow(
+                walk(begin, end), f"tree int, leaf int, question binary, vector {kind}, floor double")
+            more = sent.groupBy("tree", "leaf").cogroup(leaves).applyInArrow(rank_leaf, result)
+            found = ranked(found.unionAll(more), "question", wanted).select("question", "vec_id", "score").checkpoint()
+    answers = asked.select(F.col("vec_id").alias("query_id"), "question").join(found, "question").where("vec_id != query_id")
+    return ranked(answers, "query_id", neighbours).select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -174,6 +174,16 @@ def test_nearest_neighbours_recall(spark):
     assert len(found) == 150 and all(len(x) == 20 for x in found.values()) and hits / 3000 >= 0.9
 
 
+def test_equal_vectors_are_neighbours_by_id(spark):
+    """Fifty copies, one of them in many repeated rows: each query finds the smallest other ids."""
+    rows = [(k, [1.0, 2.0]) for k in range(50)] + [(3, [1.0, 2.0])] * 40 + [(60, [-1.0, 0.5])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = {}
+    for r in nearest_neighbours.nearest(table, table.where("vec_id % 20 = 0")).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert found == {0: [*range(1, 21)], 20: [*range(20)], 40: [*range(20)], 60: [*range(20)]}
+
+
 def test_languages(spark):
     samples = {"aa": [b"the cat and the dog and the bird"] * 9, "bb": ["der hund und die katze über".encode()] * 9}
     find = language_id.language_of(language_id.train_context_trees(samples), spark)
