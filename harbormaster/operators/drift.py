@@ -136,8 +136,8 @@ class Baseline:
     """A loaded baseline: numeric entries on the driver (bounded by features x bins)
     and categorical value counts as a DataFrame (feature, value, base_n)."""
     numeric: dict[str, NumericBaseline]
-    categorical: DataFrame
-    categorical_features: list[str]
+    categorical: DataFrame | None = None
+    categorical_features: tuple[str, ...] | list[str] = ()
 
 
 def build_baseline(rows: DataFrame, spec: FeatureSpec, exact: bool = True,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harbormaster.operators import metrics
@@ -79,6 +79,33 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def compare_models_pairwise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one model is better than another beyond chance, from the passengers both scored.
+
+    Passengers are first counted by which models scored them and were right, so pairs of
+    models are formed from those few patterns and not from rows. z is McNemar's statistic
+    with the sign of the better model; beyond 1.96 the difference is no chance.
+    """
+    io = Inputs(spark, data_dir)
+    right = F.col("prediction").eqNullSafe(F.col("label")).alias("right")
+    judged = labelled_scores(io).select(io.spec.key, F.struct("model_id", right).alias("judged"))
+    patterns = (judged.groupBy(io.spec.key).agg(F.sort_array(F.collect_set("judged")).alias("models"))
+                .groupBy("models").agg(F.count("*").alias("passengers")))
+    pairs = (patterns.select("passengers", "models", F.explode("models").alias("a"))
+             .select("passengers", "a", F.explode("models").alias("b")).where("a.model_id < b.model_id"))
+
+    def passengers(a: bool, b: bool) -> Column:
+        return F.sum(F.when((F.col("a.right") == a) & (F.col("b.right") == b), F.col("passengers")).otherwise(0))
+
+    cells = pairs.groupBy(F.col("a.model_id").alias("model_a"), F.col("b.model_id").alias("model_b")).agg(
+        F.sum("passengers").alias("n"), passengers(True, True).alias("both_right"), passengers(True, False).alias("only_a"),
+        passengers(False, True).alias("only_b"), passengers(False, False).alias("neither"))
+    apart = F.col("only_a") + F.col("only_b")
+    z = F.when(apart == 0, 0.0).otherwise((F.col("only_a") - F.col("only_b")) / F.sqrt(apart))
+    better = F.when(F.col("z") > 1.96, F.col("model_a")).when(F.col("z") < -1.96, F.col("model_b"))
+    return cells.withColumn("z", z).withColumn("better", better)
+
+
 # SQL statements (DuckDB dialect) of what each job above returns.
 _LABELLED = """(SELECT s.model_id, s.prediction, s.probability, m.Survived AS label
  FROM model_scores s JOIN (SELECT DISTINCT PassengerId, Survived FROM manifest) m USING (PassengerId))"""
@@ -120,6 +147,15 @@ MODEL_METRICS_DOCUMENT_SQL = f"""SELECT model_id, round_even((tn + tp) / n, 4) A
        [[tn, fp], [fn, tp]] AS confusion_matrix, model_id AS model_path
 FROM {_CELLS}"""
 
+MODEL_PAIRS_SQL = """WITH l AS (SELECT DISTINCT s.PassengerId, s.model_id, s.prediction IS NOT DISTINCT FROM m.Survived AS hit
+ FROM model_scores s JOIN manifest m USING (PassengerId)),
+c AS (SELECT a.model_id AS model_a, b.model_id AS model_b, count(*) AS n,
+             count(*) FILTER (WHERE a.hit AND b.hit) AS both_right, count(*) FILTER (WHERE a.hit AND NOT b.hit) AS only_a,
+             count(*) FILTER (WHERE b.hit AND NOT a.hit) AS only_b, count(*) FILTER (WHERE NOT a.hit AND NOT b.hit) AS neither
+      FROM l a JOIN l b ON a.PassengerId = b.PassengerId AND a.model_id < b.model_id GROUP BY ALL),
+z AS (SELECT *, CASE WHEN only_a + only_b = 0 THEN 0.0 ELSE (only_a - only_b) / sqrt(only_a + only_b) END AS z FROM c)
+SELECT *, CASE WHEN z > 1.96 THEN model_a WHEN z < -1.96 THEN model_b END AS better FROM z"""
+
 MODEL_RANKING_SQL = f"""SELECT model_id, n, (tn + tp) / n AS accuracy, {_F1} AS f1,
        CAST(row_number() OVER (ORDER BY {_F1} DESC, (tn + tp) / n DESC, model_id) AS INTEGER) AS rank,
        row_number() OVER (ORDER BY {_F1} DESC, (tn + tp) / n DESC, model_id) = 1 AS is_best

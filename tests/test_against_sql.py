@@ -33,6 +33,7 @@ CASES = [
     (selection.f1_by_model, selection.MODEL_F1_SQL),
     (selection.confusion_by_model, selection.MODEL_CONFUSION_SQL),
     (selection.roc_auc_by_model, selection.MODEL_ROC_AUC_SQL),
+    (selection.compare_models_pairwise, selection.MODEL_PAIRS_SQL),
     (selection.metrics_record, selection.MODEL_METRICS_DOCUMENT_SQL),
     (selection.select_best_model, selection.MODEL_RANKING_SQL),
     (monitoring.quantile_edges, monitoring.QUANTILE_EDGES_SQL),
