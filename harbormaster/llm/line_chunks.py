@@ -1,15 +1,13 @@
-"""Removes runs of lines that repeat across documents, by content-defined chunks.
+"""Removes runs of lines that repeat across documents.
 
-A chunk ends where a rolling hash over the last lines hits a fixed pattern, so its
-boundaries depend on the lines around them only: text inserted above shifts no chunk
-below. A chunk of several lines that an earlier document has too is removed, once its
-bytes were found equal.
+A run of several lines is a chain of pairs of neighbouring lines. Every pair that an
+earlier document has too is removed, so a repeated run goes from its first line to its
+last, wherever it stands in a text. A line that repeats without a neighbour stays. Blank
+lines are no lines here; they go with the line above them.
 """
 
 from __future__ import annotations
 
-from zlib import crc32
-
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -17,88 +15,88 @@ from pyspark.sql import functions as F
 
 from harbormaster.llm.texts import read_documents
 
-# Lines under the rolling hash, and one of how many lines ends a chunk on average.
-HASHED_LINES = 2
-LINES_PER_CHUNK = 4
-
-REMOVED = "array<int>"
+# Bytes of a line's key. The key of a pair is those of its two lines.
+KEY_BYTES = 8
 
 
-def chunks(text: str) -> list[str]:
-    """Cut a text after some of its line ends; joined, the chunks give the text back."""
-    found, current, recent = [], [], []
-    for line in text.splitlines(keepends=True):
-        current.append(line)
-        recent = [*recent[1 - HASHED_LINES :], crc32(line.strip().encode("utf-8"))]
-        rolling = sum(h * 31**k for k, h in enumerate(reversed(recent)))
-        if rolling * 0x9E3779B1 % (1 << 32) * LINES_PER_CHUNK < 1 << 32:
-            found.append("".join(current))
-            current = []
-    return [*found, "".join(current)] if current else found
+def line_key(line: str) -> bytes:
+    return xxhash.xxh3_64_digest(line.encode("utf-8"))
 
 
-def several_lines(chunk: str) -> bool:
-    return len(chunk.splitlines()) > 1
+def filled_lines(text: str) -> list[str]:
+    """The lines with text, without the white space around them."""
+    return [body for line in text.splitlines() if (body := line.strip())]
 
 
-def chunk_key(chunk: str) -> int:
-    return xxhash.xxh3_64_intdigest(chunk.strip().encode("utf-8")) - (1 << 63)
+def pair_keys(lines: list[str]) -> list[bytes]:
+    keys = [line_key(line) for line in lines]
+    return [one + two for one, two in zip(keys, keys[1:])]
 
 
-def list_chunks(batches):
-    """doc_id, number, key and text of each chunk of several lines, first of its kind in the document."""
+def list_pairs(batches):
+    """doc_id and key of each pair of neighbouring lines, once for a document."""
     for batch in batches:
-        rows = []
+        doc_ids, keys = [], []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            seen = set()
-            for number, chunk in enumerate(chunks(text or "")):
-                if several_lines(chunk) and (body := chunk.strip()) not in seen:
-                    seen.add(body)
-                    rows.append((doc_id, chunk_key(chunk), body))
-        doc_ids, keys, bodies = zip(*rows) if rows else ((), (), ())
-        yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(keys, pa.int64()), pa.array(bodies, pa.string())],
-                                         names=["doc_id", "key", "body"])
+            found = set(pair_keys(filled_lines(text)))
+            doc_ids += [doc_id] * len(found)
+            keys += found
+        yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(keys, pa.binary())], names=["doc_id", "key"])
+
+
+def list_lines(batches):
+    """Key and text of each line."""
+    for batch in batches:
+        for text in batch.column("text").to_pylist():
+            if len(lines := list(dict.fromkeys(filled_lines(text)))) > 1:
+                yield pa.RecordBatch.from_arrays([pa.array(map(line_key, lines), pa.binary()), pa.array(lines, pa.string())],
+                                                 names=["line", "body"])
+
+
+def without_pairs(text: str, repeated: set[bytes]) -> str:
+    """A text without both lines of each listed pair; empty if only blank lines are left."""
+    pairs = [key in repeated for key in pair_keys(filled_lines(text))]
+    gone = [one or two for one, two in zip([False, *pairs], [*pairs, False])]
+    kept, number = [], -1
+    for line in text.splitlines(keepends=True):
+        number += bool(line.strip())
+        if number < 0 or not gone[number]:
+            kept.append(line)
+    left = "".join(kept)
+    return left if left.strip() else ""
 
 
 def keep_lines(texts: pa.Array, repeated: pa.Array) -> pa.Array:
-    """Texts without the chunks whose keys are listed, and without a chunk's later copies in one text."""
-    kept = []
-    for text, keys in zip(texts.to_pylist(), repeated.to_pylist()):
-        if text is None:
-            kept.append(None)
-            continue
-        gone, parts = set(keys or ()), []
-        for chunk in chunks(text):
-            key = chunk_key(chunk) if several_lines(chunk) else None
-            if key is None or key not in gone:
-                parts.append(chunk)
-        kept.append("".join(parts))
-    return pa.array(kept, pa.string())
-
-
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """doc_id and keys of the chunks that a document with a smaller id has too.
-
-    Equal keys count only if all texts under the key are equal byte by byte.
+    """Texts without the pairs of lines whose keys are listed."""
+    return pa.array([None if text is None else without_pairs(text, set(keys or ()))
+                     for text, keys in zip(texts.to_pylist(), repeated.to_pylist())], pa.string())
+
+
+def repeated_pairs(docs: DataFrame) -> DataFrame:
+    """doc_id and keys of the pairs of lines that a document with a smaller id has too.
+
+    A key counts only if all lines under each of its halves are equal byte by byte.
     """
-    listed = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null and doc_id is not null")
-    listed = listed.mapInArrow(list_chunks, "doc_id bigint, key bigint, body string")
-    bodies = listed.groupBy("key", "body").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    equal = (bodies.groupBy("key").agg(F.count("*").alias("bodies"), F.min("first_doc").alias("first_doc"),
-                                       F.max("last_doc").alias("last_doc"))
-             .where("bodies = 1 and first_doc < last_doc"))
-    later = listed.select("doc_id", "key").join(equal, "key").where("doc_id > first_doc")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null and doc_id is not null")
+    pairs = texts.mapInArrow(list_pairs, "doc_id bigint, key binary")
+    shared = pairs.groupBy("key").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where("first_doc < last_doc")
+    lines = texts.mapInArrow(list_lines, "line binary, body string").groupBy("line", "body").agg(F.count("*"))
+    # Different lines under one key of 64 bits are so rare that every task can hold them all.
+    unlike = F.broadcast(lines.groupBy("line").agg(F.count("*").alias("bodies")).where("bodies > 1").select("line"))
+    for half in (1, 1 + KEY_BYTES):
+        shared = shared.join(unlike, F.substring("key", half, KEY_BYTES) == F.col("line"), "left_anti")
+    later = pairs.join(shared, "key").where("doc_id > first_doc")
     return later.groupBy("doc_id").agg(F.collect_set("key").alias("repeated"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """All columns of ``docs``, the text without repeated chunks, and n_chars, if there is one, brought up to date.
+    """All columns of ``docs``, the text without repeated runs of lines, and n_chars, if there is one, brought up to date.
 
-    Every chunk stays in the document with the smallest id that has it. Documents left
-    without any text are dropped; those that came empty or null, or without an id, stay as they are.
+    Every removed line is still in a document with a smaller id. Documents left without
+    any text are dropped; those that came empty or null, or without an id, stay as they are.
     """
-    found = repeated_chunks(docs).withColumnRenamed("doc_id", "_chunks_of").withColumnRenamed("repeated", "_repeated")
-    joined = docs.join(found, docs.doc_id == F.col("_chunks_of"), "left")
+    found = repeated_pairs(docs).withColumnRenamed("doc_id", "_lines_of").withColumnRenamed("repeated", "_repeated")
+    joined = docs.join(found, docs.doc_id == F.col("_lines_of"), "left")
     cut = F.arrow_udf(keep_lines, "string").asNondeterministic()  # else the filter below runs it a second time
     kept = cut(F.when(F.col("_repeated").isNotNull(), F.col("text")), F.col("_repeated"))
     changed = joined.withColumn("_kept", kept).where(F.col("_repeated").isNull() | (F.trim("_kept") != ""))
@@ -108,5 +106,5 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document that has text left, without the line chunks of earlier documents."""
+    """Every document that has text left, without the runs of lines that earlier documents have."""
     return drop_repeated_lines(read_documents(spark, data_dir))

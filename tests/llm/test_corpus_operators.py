@@ -146,17 +146,27 @@ def test_benchmark_passages_with_edits(spark):
     assert decontamination.fewest_edits("kitten", "the sitting cat") == 2
 
 
-def test_line_chunks(spark):
-    assert all("".join(line_chunks.chunks(t)) == t for t in ("", "a", "a\nb\n\nc", "\n\n", "\r\nx"))
+def test_repeated_passages_go_from_end_to_end(spark):
+    """Passages of 2 to 8 lines inside otherwise different texts."""
+    rows, want = [], {}
+    for size in range(2, 9):
+        passage = [prose(100 * size + k, 30) for k in range(size)]
+        for copy in range(2):
+            above, below = ([prose(f"{size} {copy} {side} {k}", 9) for k in range(3)] for side in "ab")
+            rows.append((10 * size + copy, "\n".join([*above, *passage, *below])))
+            want[10 * size + copy] = "\n".join([*above, *([] if copy else passage), *below])
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], DOCS)
+    assert {r.doc_id: r.text for r in line_chunks.drop_repeated_lines(docs).collect()} == want
+
+
+def test_repeated_lines(spark):
     shared = "\n".join(prose(k, 9) for k in range(20, 40))
-    rows = [(1, shared), (2, shared), (3, "own line\n" + shared + "\nlast line"), (4, prose(50)), (5, None), (6, "")]
+    single = shared.splitlines()[3]
+    rows = [(1, shared), (2, shared), (3, "own line\n" + shared + "\nlast line"), (4, prose(50)), (5, None), (6, ""),
+            (7, "\n" + shared.replace("\n", "\r\n\n") + "\n\n"), (8, "above\n" + single + "\nbelow"), (None, shared)]
     docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], DOCS)
     kept = {r.doc_id: r.text for r in line_chunks.drop_repeated_lines(docs).collect()}
-    assert kept[1] == shared and kept[4] == rows[3][1] and kept[5] is None and kept[6] == ""
-    earlier = {c.strip() for c in line_chunks.chunks(shared) if line_chunks.several_lines(c)}
-    for doc_id, text in rows[1:3]:
-        left = [c for c in line_chunks.chunks(text) if not line_chunks.several_lines(c) or c.strip() not in earlier]
-        assert kept.get(doc_id, "") == "".join(left) and len(kept.get(doc_id, "")) < len(text)
+    assert kept == {1: shared, 3: "own line\nlast line", 4: rows[3][1], 5: None, 6: "", 8: rows[7][1], None: shared}
 
 
 def test_nearest_neighbours_recall(spark):
