@@ -7,7 +7,7 @@ a bucket. At a similarity of 0.8 a pair shares 1.6 of the two branches of each n
 average, so it rarely loses all of them; for unlike texts the branches die out. Several
 independent trees bring the recall to its target.
 
-Sets that met form candidate groups. Those are compared exactly, in blocks of bounded size.
+Sets that met in a bucket and have like signatures form candidate groups. Those are compared exactly, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ RECALL = 0.995
 LEVELS = 4
 # Sets compared with each other in one task.
 BLOCK_SETS = 2048
-# Members of a bucket whose signatures agree less than this with the bucket's head don't
-# follow it: five standard deviations below the threshold.
+# Members of a bucket whose signatures agree less than this are no candidates: almost
+# five standard deviations below the threshold.
 LEAST_AGREEMENT = 0.55
 
 MIX_A, MIX_B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -110,7 +110,7 @@ def sequence_ids(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def chosen_paths(found: np.ndarray, sizes: np.ndarray, runs: int, levels: int = LEVELS) -> tuple[np.ndarray, np.ndarray]:
-    """Leaf paths [text, runs * 2^levels] and the choices themselves, 32 bits each, as a signature."""
+    """Leaf paths [text, runs * 2^levels] and the choices themselves, 16 bits each, as a signature."""
     starts = np.cumsum(sizes) - sizes
     paths, signature, node = [], [], 0
     for run in range(runs):
@@ -124,7 +124,7 @@ def chosen_paths(found: np.ndarray, sizes: np.ndarray, runs: int, levels: int =
                 order ^= order >> np.uint64(32)
                 choices.append(np.minimum.reduceat(order * MIX_A, starts))
             choices = np.stack(choices, 1)
-            signature.append((choices >> np.uint64(32)).astype(np.uint32))
+            signature.append((choices & np.uint64(0xFFFF)).astype(np.uint16))
             leaf = np.arange(choices.shape[1], dtype=np.uint64)
             path = mixed(np.repeat(path, 2, axis=1) * np.uint64(BASE) + choices + leaf)
         paths.append(path)
@@ -184,25 +184,79 @@ def connected(edges: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("node"), F.col("b").alias("head")).distinct())
 
 
-def agreement(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Share of equal choices of two signatures: an estimate of the Jaccard similarity."""
-    if not len(left):
-        return pa.array([], pa.float64())
-    a = np.frombuffer(b"".join(left.to_pylist()), np.uint32).reshape(len(left), -1)
-    b = np.frombuffer(b"".join(right.to_pylist()), np.uint32).reshape(len(right), -1)
-    return pa.array((a == b).mean(1))
+def alike(signatures: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether enough choices are equal; their share estimates the Jaccard similarity."""
+    return (signatures == other).mean(1) >= LEAST_AGREEMENT
+
+
+def spanning_links(signatures: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect all members of a bucket that are alike, directly or through others.
+
+    Each member is compared with all that no link has reached yet, so copies cost little.
+    """
+    links, left = [], np.arange(len(signatures))
+    while len(left):
+        reached, left = [left[0]], left[1:]
+        while reached and len(left):
+            one = reached.pop()
+            near = alike(signatures[left], signatures[one])
+            links += [(one, other) for other in left[near]]
+            reached += left[near].tolist()
+            left = left[~near]
+    return links
+
+
+def link_buckets(batches):
+    """Pairs a, b of linked sets, from rows sorted by bucket."""
+    def link(rows: pa.Table) -> pa.RecordBatch:
+        buckets, ids = rows.column("bucket").to_numpy(), rows.column("set_id").to_numpy()
+        signatures = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint16).reshape(len(ids), -1)
+        starts = np.flatnonzero(np.r_[True, buckets[1:] != buckets[:-1]])
+        sizes = np.diff(np.r_[starts, len(ids)])
+        first = np.repeat(starts, sizes)
+        near = alike(signatures, signatures[first])
+        simple = np.logical_and.reduceat(near, starts)  # all members are like the first one
+        at = np.flatnonzero(np.repeat(simple, sizes) & (first != np.arange(len(ids))))
+        one, other = [first[at]], [at]
+        for start, size in zip(starts[~simple], sizes[~simple]):
+            if size > 2 and (links := spanning_links(signatures[start : start + size])):
+                a, b = np.array(links).T
+                one.append(start + a)
+                other.append(start + b)
+        return pa.RecordBatch.from_arrays([pa.array(ids[np.concatenate(x)]) for x in (one, other)], names=["a", "b"])
+
+    waiting = []  # the last bucket may go on in the next batch
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        buckets = batch.column("bucket").to_numpy()
+        last = int(np.searchsorted(buckets, buckets[-1]))
+        if waiting and waiting[-1].column("bucket")[0].as_py() != buckets[0]:
+            yield link(pa.Table.from_batches(waiting))
+            waiting = []
+        if last:
+            yield link(pa.Table.from_batches([*waiting, batch.slice(0, last)]))
+            waiting = []
+        waiting.append(batch.slice(last))
+    if waiting:
+        yield link(pa.Table.from_batches(waiting))
 
 
 def candidate_groups(sets: DataFrame) -> DataFrame:
-    """node, head: groups of sets that met in a bucket, directly or through others."""
+    """node, head: groups of like sets that met in a bucket, directly or through others.
+
+    All members of a bucket are compared with each other by signature, those of a large one in blocks.
+    """
     met = sets.select("set_id", F.explode("paths").alias("path"))
-    buckets = met.groupBy("path").agg(F.min("set_id").alias("head"), F.max("set_id").alias("other")).where("head != other")
-    pairs = met.join(buckets, "path").where("set_id != head").select("set_id", "head").distinct()
-    signed = sets.select("set_id", "signature")
-    alike = (pairs.join(signed, "set_id")
-             .join(signed.select(F.col("set_id").alias("head"), F.col("signature").alias("head_signature")), "head")
-             .where(F.arrow_udf(agreement, "double")("signature", "head_signature") >= LEAST_AGREEMENT))
-    return connected(alike.select(F.col("set_id").alias("a"), F.col("head").alias("b")))
+    buckets = (met.groupBy("path").agg(F.count("*").alias("members")).where("members > 1")
+               .select("path", F.ceil(F.col("members") / BLOCK_SETS).cast("int").alias("blocks")))
+    block = F.pmod(F.hash("set_id"), "blocks")
+    shared = (met.join(buckets, "path").withColumn("block", block)
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("set_id", F.xxhash64("path", F.least("block", "other"), F.greatest("block", "other")).alias("bucket")))
+    signed = shared.join(sets.select("set_id", "signature"), "set_id")
+    links = signed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(link_buckets, "a bigint, b bigint")
+    return connected(links)
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray], step: int = 4096) -> np.ndarray:

@@ -78,6 +78,28 @@ def test_near_duplicates(docs):
     assert jaccard_join.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_like_members_of_a_bucket_meet_whatever_else_is_in_it():
+    """Members 1 and 3 are alike, as are 2 and 4; the first member is like none of them."""
+    pick = np.random.default_rng(5)
+    unlike, one, two = pick.integers(0, 1 << 16, (3, 60)).astype(np.uint16)
+    rows = [(7, 10, unlike), (7, 11, one), (7, 12, two), (7, 13, one), (7, 14, two), (8, 10, unlike), (8, 15, unlike), (9, 11, one), (9, 12, two)]
+    table = pa.table({"bucket": [r[0] for r in rows], "set_id": [r[1] for r in rows], "signature": [r[2].tobytes() for r in rows]})
+    for size in (1, 2, 3, 20):
+        found = [tuple(x.values()) for b in jaccard_join.link_buckets(table.to_batches(size)) for x in b.to_pylist()]
+        assert sorted(found) == [(10, 15), (11, 13), (12, 14)]
+
+
+def test_near_duplicates_among_texts_from_one_pool(spark):
+    """Pairs of near copies, among many texts that share two fifths of their passages."""
+    common, rows = prose(0, 170), []
+    for k in range(150):
+        own = prose(1000 + k, 130)
+        rows += [(k, f"{common} {own}"), (1000 + k, f"{common} {own} {prose(5000 + k, 8)}")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.doc_id: r.class_id for r in jaccard_join.near_duplicates(docs).collect()}
+    assert sum(found[k] == found[1000 + k] == k for k in range(150)) >= 149
+
+
 def test_token_table_round_trip(spark, docs, tmp_path):
     path = token_store.default_tokenizer()
     token_store.write_token_table(docs, path, str(tmp_path / "tokens"))
