@@ -23,6 +23,8 @@ ORDER = 3
 # The training sample: at most so many texts and bytes of each language.
 TEXTS_PER_LANGUAGE = 400
 BYTES_PER_LANGUAGE = 2_000_000
+# A text gives at most this share of those bytes, from its start, so a long one leaves room for others.
+LARGEST_SHARE = 0.1
 # A context keeps its own counts once it was seen so often.
 LEAST_SEEN = 4
 UNDETERMINED = "und"
@@ -119,16 +121,20 @@ def train_context_trees(samples: dict[str, list[bytes]]) -> ContextTrees:
 
 def sample_texts(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE,
                  bytes_per_language: int = BYTES_PER_LANGUAGE) -> dict[str, list[bytes]]:
-    """A repeatable, bounded sample of whole texts of each language, in the order of a hash of the id."""
-    rows = labelled.where("lang is not null and text is not null and doc_id is not null")
+    """A repeatable, bounded sample of each language that has text, in the order of a hash of the id.
+
+    Texts are whole, except those longer than ``LARGEST_SHARE`` of the bytes.
+    """
+    rows = labelled.where("lang is not null and text != '' and doc_id is not null")
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (rows.select("lang", "doc_id").withColumn("place", F.row_number().over(by_hash))
               .where(F.col("place") <= per_language).select("doc_id").distinct())
-    texts = rows.join(F.broadcast(chosen), "doc_id").select("lang", "doc_id", "text")
+    start = F.substring(F.col("text").cast("binary"), 1, max(1, int(bytes_per_language * LARGEST_SHARE)))
+    texts = rows.join(F.broadcast(chosen), "doc_id").select("lang", "doc_id", start.alias("text"))
     so_far = F.sum(F.octet_length("text")).over(by_hash.rowsBetween(Window.unboundedPreceding, 0))
     found: dict[str, list[bytes]] = {}
     for row in texts.withColumn("so_far", so_far).where(F.col("so_far") <= bytes_per_language).toLocalIterator():
-        found.setdefault(row.lang, []).append(row.text.encode("utf-8"))
+        found.setdefault(row.lang, []).append(bytes(row.text))
     return found
 
 

@@ -224,6 +224,15 @@ def test_languages(spark):
     assert found == {1: "aa", 2: "bb", 3: "und", 4: "und", 5: "und"}
 
 
+def test_long_texts_leave_every_language_a_sample(spark):
+    rows = [(k, "long " * 1000, "aa") for k in range(3)] + [(k, "long " * 1000 if k % 5 == 0 else "short", "bb") for k in range(10, 40)]
+    rows += [(50, "", "cc")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    found = language_id.sample_texts(docs, bytes_per_language=2000)
+    assert set(found) == {"aa", "bb"} and len(found["aa"]) == 3 and len(found["bb"]) == 30
+    assert all(sum(map(len, texts)) <= 2000 for texts in found.values())
+
+
 def test_toxicity_on_held_out_texts(spark, sf001):
     labels = spark.read.parquet(os.path.join(os.path.dirname(sf001), "sf0.1", "labels.parquet"))
     rows = toxicity.toxicity_scores(spark, os.path.join(os.path.dirname(sf001), "sf0.1")).join(labels, "doc_id").where("held_out").collect()
