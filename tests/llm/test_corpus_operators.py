@@ -181,6 +181,12 @@ def test_repeated_passages_go_from_end_to_end(spark):
     assert {r.doc_id: r.text for r in line_chunks.drop_repeated_lines(docs).collect()} == want
 
 
+def test_copies_leave_no_single_lines(spark):
+    texts = ["\n".join(prose(f"{size} {k}", 9) for k in range(size)) for size in range(2, 11)]
+    docs = spark.createDataFrame([(k, t, "en", "s", 0) for k, t in enumerate(texts * 3)], DOCS)
+    assert {r.doc_id: r.text for r in line_chunks.drop_repeated_lines(docs).collect()} == dict(enumerate(texts))
+
+
 def test_repeated_lines(spark):
     shared = "\n".join(prose(k, 9) for k in range(20, 40))
     single = shared.splitlines()[3]
