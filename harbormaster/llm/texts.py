@@ -25,8 +25,8 @@ def id_remainder(column: str, divisor: int) -> Column:
 
 
 def utf8_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a string column and its row offsets; null counts as empty."""
-    column = pc.fill_null(column, "").cast(pa.large_string())
+    """The bytes of a string or binary column and its row offsets; null counts as empty."""
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
@@ -53,3 +53,19 @@ def slices(column: pa.Array, limit: int = 1 << 21) -> Iterator[tuple[int, int]]:
     sizes = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
     cuts = np.flatnonzero(np.diff(sizes // limit)) + 1
     return zip([0, *cuts.tolist()], [*cuts.tolist(), len(column)])
+
+
+def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """All words of some texts' bytes in a row, as a binary array, and the number of each text's first word.
+
+    Words are what the characters U+0020 and U+0009 to U+000D leave between them; no word crosses texts.
+    """
+    letter = (data != 32) & (data - np.uint8(9) > 4)
+    start = letter.copy()
+    start[1:] &= ~letter[:-1]
+    heads = offsets[:-1][offsets[:-1] < offsets[1:]]
+    start[heads] = letter[heads]
+    first = np.searchsorted(np.flatnonzero(start), offsets)
+    ends = np.append(np.flatnonzero(start[letter]), np.count_nonzero(letter)).astype(np.int64)
+    buffers = [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data[letter]))]
+    return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, buffers), first
