@@ -58,6 +58,26 @@ def keyed_split(df: DataFrame, spec: FeatureSpec) -> DataFrame:
     )
 
 
+# Copies of one row that are drawn in one task.
+COPIES_PER_TASK = 100_000
+
+
+def split_rows(df: DataFrame, train_fraction: float, seed: int) -> DataFrame:
+    """Adds split to rows without a key: each goes to train with the given probability, equal rows independently.
+
+    Equal rows are counted, and copies numbered within their count. A hash of row, number and seed draws each, so the
+    same rows always split alike, however they are partitioned. Many copies of one row are dealt to several tasks.
+    """
+    row = [F.col(sql_ident(c)) for c in df.columns]
+    counted = df.groupBy(*row).agg(F.count("*").alias("__n"))
+    parts = counted.withColumn("__part", F.explode(F.expr(f"sequence(0, (__n - 1) div {COPIES_PER_TASK})"))).repartition(*row, "__part")
+    first = F.col("__part") * COPIES_PER_TASK
+    copies = parts.withColumn("__copy", F.explode(F.sequence(first, F.least(first + COPIES_PER_TASK, F.col("__n")) - 1)))
+    # Hashes skip missing values, so their places are hashed as well.
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "__copy", *row, *[c.isNull() for c in row]), 11) / F.lit(2.0**53)
+    return copies.select(*row, F.when(draw < train_fraction, "train").otherwise("test").alias("split"))
+
+
 def most_frequent(df: DataFrame, column: str, k: int = 1, by: str = "n") -> DataFrame:
     """The k most frequent non-NULL values: count descending, smaller value first on ties.
 

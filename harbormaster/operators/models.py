@@ -41,8 +41,12 @@ def assembler(spec: FeatureSpec) -> VectorAssembler:
     return VectorAssembler(inputCols=feature_names(spec), outputCol="features")
 
 
-# Partitions that training rows are dealt to; part of what makes a fit repeatable.
-FIT_PARTITIONS = 16
+def fit_partitions(rows: int) -> int:
+    """Partitions for so many training rows: their number and their size both grow with its square root.
+
+    It depends on nothing else, which is part of what makes a fit repeatable on any cluster.
+    """
+    return 1 + round(rows**0.5 / 20)
 
 
 def random_forest(spec: FeatureSpec, trees: int = 100, seed: int = 42, max_depth: int = 10,
@@ -62,11 +66,11 @@ def fit_with_preparation(prepared_train: DataFrame, spec: FeatureSpec, fills: Fi
                          estimator) -> PipelineModel:
     """Fit ``estimator`` on prepared rows and wrap it with its preparation stage.
 
-    Forests draw their samples partition by partition, so rows are dealt to a fixed number
-    of partitions in a fixed order: the same rows and seed give the same model anywhere.
+    Forests draw their samples partition by partition, so rows are dealt to partitions by their
+    values and in a fixed order: the same rows and seed give the same model anywhere.
     """
     order = [spec.key] if spec.key in prepared_train.columns else [*spec.features, spec.label]
-    dealt = prepared_train.repartition(FIT_PARTITIONS, *order).sortWithinPartitions(*order)
+    dealt = prepared_train.repartition(fit_partitions(prepared_train.count()), *order).sortWithinPartitions(*order)
     frame = assembler(spec).transform(encoded_frame(dealt, spec, [spec.label]))
     fitted = estimator.fit(frame)
     return PipelineModel(stages=[preparation_stage(spec, fills), assembler(spec), fitted])

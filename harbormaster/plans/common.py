@@ -53,3 +53,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, in whatever store the path names."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a single file, in whatever store it lies."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.exists(target) and store.getFileStatus(target).isFile()

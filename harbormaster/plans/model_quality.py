@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harbormaster.operators import drift, models
+from harbormaster.operators.importance import importance
 from harbormaster.plans.common import Inputs
 from harbormaster.plans.monitoring import THRESHOLD
 from harbormaster.plans.training import current_model_path, prepared_split, retrain
@@ -56,3 +57,9 @@ def score_drift(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD
     return found.select("batch_id", F.col("n_base").alias("n_holdout"), "n",
                         F.array(*map(F.lit, bins)).cast("array<bigint>").alias("holdout_bins"),
                         F.col("counts").alias("batch_bins"), "psi", (F.col("psi") > threshold).alias("alarm"))
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(feature, n_test, correct_before, correct_after, importance, rank) of the serving model on the test rows."""
+    io = Inputs(spark, data_dir)
+    return importance(models.load_model(current_model_path(io)), prepared_split(io, "test"), io.spec)

@@ -220,42 +220,36 @@ _CATEGORICAL = ("Sex", "Embarked")
 _DECILES = "[0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]"
 
 
-def _numeric_long(rows: str, ids: str = "") -> str:
+def _numeric_long(rows: str, ids: str = "", columns: tuple[str, ...] = _NUMERIC) -> str:
     return "(" + " UNION ALL ".join(
         f"SELECT {ids}'{c}' AS feature, CAST({c} AS DOUBLE) AS v FROM {rows} "
-        f"WHERE {c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))" for c in _NUMERIC) + ")"
+        f"WHERE {c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))" for c in columns) + ")"
 
 
-def _categorical_long(rows: str, ids: str = "") -> str:
+def _categorical_long(rows: str, ids: str = "", columns: tuple[str, ...] = _CATEGORICAL) -> str:
     return "(" + " UNION ALL ".join(
-        f"SELECT {ids}'{c}' AS feature, {c} AS value FROM {rows} WHERE {c} IS NOT NULL" for c in _CATEGORICAL) + ")"
+        f"SELECT {ids}'{c}' AS feature, CAST({c} AS VARCHAR) AS value FROM {rows} WHERE {c} IS NOT NULL" for c in columns) + ")"
 
 
-DECILE_CUTS_SQL = f"SELECT feature, quantile_cont(v, {_DECILES}) AS cuts FROM {_numeric_long(_TRAIN_RAW)} GROUP BY feature"
+def _cuts_sql(rows: str, columns: tuple[str, ...] = _NUMERIC) -> str:
+    return f"SELECT feature, quantile_cont(v, {_DECILES}) AS cuts FROM {_numeric_long(rows, columns=columns)} GROUP BY feature"
 
 
-def _report_sql(by_batch: bool, moments: bool = False) -> str:
-    if by_batch:
-        rows = "(SELECT DISTINCT * FROM arrivals)"
-    else:
-        rows = "(SELECT * REPLACE (0 AS batch_id) FROM (SELECT DISTINCT * FROM arrivals))"
-    if moments:
-        from statistics import NormalDist
-        z = [NormalDist().inv_cdf(k / 10) for k in range(1, 10)]
-        sd = "CASE WHEN sd IS NULL OR sd = 0 THEN 1.0 ELSE sd END"
-        cuts = (f"SELECT feature, [{', '.join(f'm + {sd} * ({x!r})' for x in z)}] AS cuts FROM "
-                f"(SELECT feature, avg(v) AS m, stddev_samp(v) AS sd FROM {_numeric_long(_TRAIN_RAW)} GROUP BY feature)")
-        expected = "0.1"
-    else:
-        cuts = DECILE_CUTS_SQL
-        expected = "coalesce(ec.n, 0) / (et.tot_e + 1e-6)"
+DECILE_CUTS_SQL = _cuts_sql(_TRAIN_RAW)
+
+
+def drift_sql(rows: str, baseline: str = _TRAIN_RAW, numeric: tuple[str, ...] = _NUMERIC,
+              categorical: tuple[str, ...] = _CATEGORICAL, batches: str | None = None, cuts: str | None = None,
+              expected: str = "coalesce(ec.n, 0) / (et.tot_e + 1e-6)") -> str:
+    """Drift of each ``batch_id`` of the subquery ``rows``: columns batch_id, feature, kind, psi, n, n_base, unseen."""
+    cuts = cuts or _cuts_sql(baseline, numeric)
     return f"""WITH cuts AS ({cuts}),
-batches AS (SELECT DISTINCT batch_id FROM {rows}),
-tl AS {_numeric_long(_TRAIN_RAW)},
+batches AS (SELECT DISTINCT batch_id FROM {batches or rows}),
+tl AS {_numeric_long(baseline, columns=numeric)},
 ecnt AS (SELECT t.feature, len(list_filter(c.cuts, lambda x: x <= t.v)) AS bin, count(*) AS n
          FROM tl t JOIN cuts c USING (feature) GROUP BY ALL),
 etot AS (SELECT feature, count(*) AS tot_e FROM tl GROUP BY feature),
-bl AS {_numeric_long(rows, "batch_id, ")},
+bl AS {_numeric_long(rows, "batch_id, ", numeric)},
 acnt AS (SELECT l.batch_id, l.feature, len(list_filter(c.cuts, lambda x: x <= l.v)) AS bin, count(*) AS n
          FROM bl l JOIN cuts c USING (feature) GROUP BY ALL),
 atot AS (SELECT batch_id, feature, count(*) AS tot_a FROM bl GROUP BY ALL),
@@ -270,9 +264,9 @@ num AS (SELECT batch_id, feature, 'numeric' AS kind,
                sum((share_a - share_e) * ln((share_a + 1e-6) / (share_e + 1e-6))) AS psi,
                max(tot_a) AS n, max(tot_e) AS n_base, CAST(NULL AS BIGINT) AS unseen
         FROM shares GROUP BY batch_id, feature),
-evc AS (SELECT feature, value, count(*) AS base_n FROM {_categorical_long(_TRAIN_RAW)} GROUP BY ALL),
+evc AS (SELECT feature, value, count(*) AS base_n FROM {_categorical_long(baseline, columns=categorical)} GROUP BY ALL),
 etc AS (SELECT feature, sum(base_n) AS tot_e FROM evc GROUP BY feature),
-avc AS (SELECT batch_id, feature, value, count(*) AS n FROM {_categorical_long(rows, "batch_id, ")} GROUP BY ALL),
+avc AS (SELECT batch_id, feature, value, count(*) AS n FROM {_categorical_long(rows, "batch_id, ", categorical)} GROUP BY ALL),
 seen AS (SELECT a.batch_id, a.feature, sum(a.n) AS seen_n FROM avc a JOIN evc e USING (feature, value) GROUP BY ALL),
 alln AS (SELECT batch_id, feature, sum(n) AS all_n FROM avc GROUP BY ALL),
 cshares AS (SELECT bt.batch_id, e.feature, e.value,
@@ -289,6 +283,21 @@ cat AS (SELECT batch_id, feature, 'categorical' AS kind,
 SELECT * FROM num UNION ALL SELECT * FROM cat"""
 
 
+def _report_sql(by_batch: bool, moments: bool = False) -> str:
+    if by_batch:
+        rows = "(SELECT DISTINCT * FROM arrivals)"
+    else:
+        rows = "(SELECT * REPLACE (0 AS batch_id) FROM (SELECT DISTINCT * FROM arrivals))"
+    if not moments:
+        return drift_sql(rows)
+    from statistics import NormalDist
+    z = [NormalDist().inv_cdf(k / 10) for k in range(1, 10)]
+    sd = "CASE WHEN sd IS NULL OR sd = 0 THEN 1.0 ELSE sd END"
+    cuts = (f"SELECT feature, [{', '.join(f'm + {sd} * ({x!r})' for x in z)}] AS cuts FROM "
+            f"(SELECT feature, avg(v) AS m, stddev_samp(v) AS sd FROM {_numeric_long(_TRAIN_RAW)} GROUP BY feature)")
+    return drift_sql(rows, cuts=cuts, expected="0.1")
+
+
 QUANTILE_EDGES_SQL = DECILE_CUTS_SQL
 
 HISTOGRAM_BINS_SQL = f"""WITH cuts AS ({DECILE_CUTS_SQL}),
@@ -328,3 +337,7 @@ FROM ({_report_sql(True)}) WHERE kind = 'categorical'"""
 
 DRIFT_CHECK_SQL = f"""SELECT feature, kind, psi, n, avg(psi) OVER () AS mean_psi, avg(psi) OVER () > 0.2 AS retrain
 FROM ({DRIFT_REPORT_SQL})"""
+
+HOURLY_DRIFT_SQL = f"""WITH hourly AS (SELECT DISTINCT * REPLACE (time_bucket(INTERVAL 1 hour, recorded_at) AS batch_id) FROM arrivals)
+SELECT batch_id AS hour, feature, records, kind, psi, n FROM ({drift_sql("hourly")})
+JOIN (SELECT batch_id, count(*) AS records FROM hourly GROUP BY batch_id) USING (batch_id)"""

@@ -30,6 +30,14 @@ def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.keyed_split(ids, io.spec).select(io.spec.key, "h", "split", "fold")
 
 
+def split_without_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared rows without their key, drawn to train and test one by one; equal rows all count."""
+    io = Inputs(spark, data_dir)
+    prepared, _ = cleaning.prepare(io.manifest(), io.spec)
+    rows = cleaning.split_rows(prepared.drop(io.spec.key, "split"), io.spec.train_fraction, io.spec.seed)
+    return rows.select("split", io.spec.label, *io.spec.features)
+
+
 def fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted fill values over all distinct rows: mean age, mean fare, most frequent port."""
     io = Inputs(spark, data_dir)

@@ -8,6 +8,7 @@ arrived and stops; running it again resumes from the last committed batch.
 from harbormaster.streaming.jobs import (
     arrivals_ingest_stream,
     arrivals_window_counts_stream,
+    drift_by_hour,
     drift_stream,
     outcomes_upsert_stream,
     score_stream,
@@ -16,6 +17,7 @@ from harbormaster.streaming.jobs import (
 __all__ = [
     "arrivals_ingest_stream",
     "arrivals_window_counts_stream",
+    "drift_by_hour",
     "drift_stream",
     "outcomes_upsert_stream",
     "score_stream",

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harbormaster.operators import models
+from harbormaster.operators.drift_counts import batch_counts, drift_of_counts
 from harbormaster.operators.labels import latest_reports
-from harbormaster.plans.common import Inputs, path_exists
-from harbormaster.plans.monitoring import batch_report, training_baseline
+from harbormaster.plans.common import Inputs, is_file, path_exists
+from harbormaster.plans.monitoring import batch_report, store_baseline, training_baseline
 from harbormaster.plans.scoring import ENCODED, RAW, score_encoded, score_raw
 from harbormaster.plans.training import current_model_path
 from harbormaster.sources.tables import SCHEMAS, table_path
@@ -36,7 +37,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int |
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     path = table_path(data_dir, name)
-    if os.path.isfile(path):
+    if is_file(spark, path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
 
@@ -190,3 +191,26 @@ def arrivals_window_counts_stream(spark: SparkSession, data_dir: str, source: Da
     return (counts.groupBy("window_start", "window_end").agg(F.sum("n").alias("n")).join(F.broadcast(newest))
             .select("window_start", "window_end", "n",
                     (F.col("window_end") <= F.col("last") - F.expr(f"INTERVAL {LATENESS}")).alias("closed")))
+
+
+def drift_by_hour(spark: SparkSession, data_dir: str, source: DataFrame | None = None) -> DataFrame:
+    """(hour, feature, records, kind, psi, n) of distinct arrivals per hour of recording time, against the training baseline.
+
+    Each micro-batch adds its own counts per hour and bucket, so records count however late they arrive, and a
+    replayed batch replaces what it wrote. The first run stores the baseline that all later ones compare with.
+    """
+    io = Inputs(spark, data_dir)
+    out, stored = io.path("stream_hours", "counts"), io.path("stream_hours", "baseline")
+    if not path_exists(spark, f"{stored}/_SUCCESS"):
+        store_baseline(io, io.train_rows(), "stream_hours/baseline")
+    base = training_baseline(io, stored=stored)
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("recorded_at") / 3600) * 3600)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = batch_counts(base, batch.withColumn("hour", hour), "hour")
+        _replace_partitions(counts.withColumn("micro_batch", F.lit(batch_id)), out, "micro_batch")
+
+    stream = source if source is not None else read_stream(spark, data_dir, "arrivals")
+    _run(stream.dropDuplicates([io.spec.key]).writeStream.foreachBatch(write_batch), io.path("stream_hours", "checkpoint"))
+    found = drift_of_counts(base, spark.read.parquet(out), "hour")
+    return found.select("hour", "feature", "records", "kind", "psi", "n")

@@ -36,6 +36,6 @@ def duck(sf001):
     import duckdb
 
     con = duckdb.connect()
-    for t in ("manifest", "arrivals", "outcomes", "model_scores", "manifest_lines", "score_requests"):
+    for t in ("manifest", "arrivals", "outcomes", "model_scores", "manifest_lines", "score_requests", "orders"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{sf001}/{t}.parquet'")
     return con

@@ -2,7 +2,8 @@
 
 import pytest
 
-from harbormaster.plans import labels, landing, monitoring, preparation, profiling, scoring, selection
+from harbormaster import streaming
+from harbormaster.plans import batch_drift, labels, landing, monitoring, preparation, profiling, scoring, selection
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -52,6 +53,10 @@ CASES = [
     (scoring.request_error_summary, scoring.REQUEST_ERRORS_SQL),
     (landing.land_manifest_csv, landing.LANDED_ROWS_SQL),
     (landing.manifest_csv_rejects, landing.CSV_REJECTS_SQL),
+    (streaming.drift_by_hour, monitoring.HOURLY_DRIFT_SQL),
+    (batch_drift.csv_file_drift, batch_drift.CSV_FILE_DRIFT_SQL),
+    (batch_drift.order_drift_by_year, batch_drift.ORDER_DRIFT_SQL),
+    (batch_drift.serving_skew, batch_drift.SERVING_SKEW_SQL),
 ]
 
 
