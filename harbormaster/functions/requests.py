@@ -1,8 +1,7 @@
 """Typed extraction of JSON request fields with Spark's variant functions.
 
-A body is parsed once with ``try_parse_json``; each field is read as a variant
-and judged by its JSON type (``schema_of_variant``), so the whole check is one
-projection of built-in expressions.
+Each field of a parsed body is read as a variant and judged by its JSON type
+(``schema_of_variant``), all with built-in expressions.
 """
 
 from __future__ import annotations
@@ -17,21 +16,28 @@ NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 INT_MIN, INT_MAX = -2147483648, 2147483647
 
 
-def parse_body(payload: Column) -> Column:
-    """The payload as a variant, NULL when it is not exactly one JSON value.
+def only_item(payload: Column) -> Column:
+    """The payload parsed as the only item of a JSON list, as a variant; NULL when that is no JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+
+
+def is_one_value(payload: Column) -> Column:
+    """Whether a payload that parses in a list is exactly one JSON value.
 
     The parser stops after the first value. Text behind it shows when the payload is
-    parsed again as the only item of a list and as the only field of an object.
+    parsed again as the only field of an object.
     """
-    alone = (F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))).isNotNull()
-             & F.try_parse_json(F.concat(F.lit('{"b":'), payload, F.lit("}"))).isNotNull())
-    return F.when(alone, F.try_parse_json(payload))
+    return F.try_parse_json(F.concat(F.lit('{"b":'), payload, F.lit("}"))).isNotNull()
 
 
 def is_object(body: Column) -> Column:
     return F.coalesce(F.schema_of_variant(body).startswith("OBJECT"), F.lit(False))
 
 
+def first_item(items: Column) -> Column:
+    return F.try_variant_get(items, "$[0]", "variant")
+
+
 def field_variant(body: Column, name: str) -> Column:
     path = "$['" + name.replace("\\", "\\\\").replace("'", "\\'") + "']"
     return F.try_variant_get(body, path, "variant")

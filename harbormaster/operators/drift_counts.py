@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harbormaster.functions.columns import PSI_EPS, bin_index, present_double, psi_term, sql_ident
@@ -71,15 +71,16 @@ def drift_of_counts(base: Baseline, counts: DataFrame, batch: str, batches: Data
         records = batches.select(batch).distinct().join(records, batch, "left")
     shares = baseline_shares(base)
     found = summed.where("feature IS NOT NULL").join(shares, ["feature", "bucket"], "left")
-    totals = found.groupBy(batch, "feature").agg(F.sum("n").alias("total"), F.sum(F.when(F.col("share").isNotNull(), F.col("n"))).alias("seen"))
-    part = F.when(F.col("kind") == "numeric", F.col("n") / (F.col("seen") + PSI_EPS)).otherwise(F.col("n") / F.col("seen"))
-    present = found.where("share IS NOT NULL").join(totals.select(batch, "feature", "seen"), [batch, "feature"])
-    gains = present.groupBy(batch, "feature").agg(F.sum(psi_term(part, F.col("share")) - F.col("absent")).alias("gain"))
+    known = F.when(F.col("share").isNotNull(), F.col("n"))
+    found = found.withColumn("seen", F.sum(known).over(Window.partitionBy(batch, "feature")))
+    part = known / (F.col("seen") + F.when(F.col("kind") == "numeric", PSI_EPS).otherwise(0.0))
+    totals = found.groupBy(batch, "feature").agg(
+        F.sum("n").alias("total"), F.max("seen").alias("seen"), F.sum(psi_term(part, F.col("share")) - F.col("absent")).alias("gain"))
     features = shares.groupBy("feature", "kind").agg(F.sum("absent").alias("all_absent"))
     monitored = F.array(*map(F.lit, [*numeric_buckets(base), *base.categorical_features])).cast("array<string>")
     grid = records.select(batch, "records", F.explode(monitored).alias("feature")).join(features, "feature")
     unseen = F.coalesce((F.col("total") - F.coalesce("seen", F.lit(0))) / F.col("total"), F.lit(0.0))
-    return grid.join(totals, [batch, "feature"], "left").join(gains, [batch, "feature"], "left").select(
+    return grid.join(totals, [batch, "feature"], "left").select(
         batch, F.coalesce("records", F.lit(0)).alias("records"), "feature", "kind",
         (F.col("all_absent") + F.coalesce("gain", F.lit(0.0))).alias("psi"), F.coalesce("total", F.lit(0)).alias("n"),
         F.when(F.col("kind") == "categorical", unseen).alias("unseen_share"))

@@ -1,6 +1,6 @@
 """Validation of JSON scoring requests against a typed record schema.
 
-Each request becomes (valid, errors, accepted field values) in one projection.
+Each request becomes (valid, errors, accepted field values), without a shuffle.
 Failed fields are listed in schema order; a body that is not a JSON object
 fails as a whole with errors ['body'].
 """
@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from harbormaster.functions.requests import (
     field_variant,
+    first_item,
     integer_value,
     is_object,
+    is_one_value,
     number_value,
-    parse_body,
+    only_item,
     text_value,
 )
 
@@ -40,12 +42,13 @@ def validate_requests(requests: DataFrame, fields: Sequence[tuple[str, str]],
     """(keep..., valid, errors, fields...) with field values NULL unless the request is valid."""
     # A repeated field is no reason to refuse a body; the last value counts.
     requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    body = parse_body(F.col(payload))
-    obj = is_object(body)
-    staged = requests.select(*keep, obj.alias("__obj"), *[
-        _EXTRACT[kind](field_variant(body, name)).alias(f"__v_{i}")
-        for i, (name, kind) in enumerate(fields)
-    ])
+    # One projection for each step, so that a body is parsed and a field is read once, however often they are used.
+    parsed = requests.select(*keep, only_item(F.col(payload)).alias("__items"), is_one_value(F.col(payload)).alias("__one"))
+    body = parsed.select(*keep, F.when(F.col("__one"), first_item(F.col("__items"))).alias("__body"))
+    read = body.select(*keep, is_object(F.col("__body")).alias("__obj"), *[
+        field_variant(F.col("__body"), name).alias(f"__f_{i}") for i, (name, _) in enumerate(fields)])
+    staged = read.select(*keep, "__obj", *[
+        _EXTRACT[kind](F.col(f"__f_{i}")).alias(f"__v_{i}") for i, (_, kind) in enumerate(fields)])
     failed = F.array_compact(F.array(*[
         F.when(F.col(f"__v_{i}").isNull(), F.lit(name)) for i, (name, _) in enumerate(fields)
     ]))

@@ -27,8 +27,8 @@ def csv_file_drift(spark: SparkSession, data_dir: str, threshold: float = STRICT
     io = Inputs(spark, data_dir)
     lines = io.table("manifest_lines")
     # Parsing and binning together exceed what Spark compiles into one function.
-    parsed = landed_rows(parse_lines(lines)).select("file_id", *io.spec.features).checkpoint()
-    found = drift_between(parsed, training_baseline(io, stored=baseline), "file_id", lines)
+    parsed = parse_lines(lines).checkpoint()
+    found = drift_between(landed_rows(parsed), training_baseline(io, stored=baseline), "file_id", lines)
     return found.select("file_id", "feature", "kind", "psi", "n", "mean_psi", F.lit(float(threshold)).alias("threshold"),
                         (F.col("mean_psi") > threshold).alias("retrain"))
 
