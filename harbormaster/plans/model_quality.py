@@ -9,7 +9,7 @@ from harbormaster.operators import drift, models
 from harbormaster.operators.importance import importance
 from harbormaster.plans.common import Inputs
 from harbormaster.plans.monitoring import THRESHOLD
-from harbormaster.plans.training import current_model_path, prepared_split, retrain
+from harbormaster.plans.training import current_model_path, prepared_split, retrain, retrained_model_path
 
 
 def retrain_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def retrain_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = io.spec
     current = models.load_model(current_model_path(io))
     new_rows = retrain(io).first()["train_rows"]
-    new = models.load_model(io.path("retrained", "model"))
+    new = models.load_model(retrained_model_path(io))
     first = models.score_prepared(current, prepared_split(io, "test"), spec, keep=[spec.label, *spec.features])
     both = models.score_prepared(new, first.withColumnRenamed("prediction", "current"), spec, keep=[spec.label, "current"])
     old_right, new_right = F.col("current") == F.col(spec.label), F.col("prediction") == F.col(spec.label)

@@ -8,6 +8,7 @@ Jobs that take ``baseline`` compare with an existing document at that path inste
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -182,33 +183,42 @@ def drift_check(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD
     return result
 
 
-def drift_replay(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
-    """(batch_id, version, baseline_rows, mean_psi, retrain): the monitor replayed in batch order.
+def monitor_passes(io: Inputs, threshold: float, home: str) -> Iterator[tuple[int, DataFrame, DataFrame, int | None]]:
+    """Replays the monitor over delivery batches, one pass for each baseline.
 
-    Batches are judged against the current baseline; after a batch that
-    triggers a retrain, the baseline becomes that of the retraining history
-    (train rows plus arrivals labelled up to that batch). Each pass judges all
-    batches after the last retrain in one grouped job and keeps those up to the
-    next one, so the number of passes is one more than the number of retrains.
+    Yields the version, the rows behind its baseline, the verdicts of the batches it judges, and the batch whose
+    verdict is to retrain, if any. The next baseline is that of the retraining history: train rows plus
+    arrivals labelled up to that batch. A pass judges all batches left in one grouped job and keeps those up to
+    the next retrain.
     """
     from harbormaster.plans.training import labelled_history
 
-    io = Inputs(spark, data_dir)
-    pending, rows, passes, fired = io.distinct_arrivals(), io.train_rows(), [], None
-    while not passes or fired is not None:
-        version = len(passes)
-        if version:
-            history = io.path("replay", f"history_v{version}")
-            labelled_history(io, max_batch=fired).write.mode("overwrite").parquet(history)
-            rows, pending = spark.read.parquet(history), pending.where(F.col("batch_id") > fired)
-        base = drift.load_baseline(store_baseline(io, rows, f"replay/baseline_v{version}"), io.spec)
+    spark, pending, rows, version, fired = io.spark, io.distinct_arrivals(), io.train_rows(), 0, None
+    while True:
+        base = drift.load_baseline(store_baseline(io, rows, f"{home}/baseline_v{version}"), io.spec)
         verdicts = drift.verdict(drift.drift_by_group(base, pending, io.spec, group="batch_id"), threshold, group="batch_id")
-        judged = io.path("replay", f"judged_v{version}")
-        verdicts.select("batch_id", F.lit(version).alias("version"), F.lit(rows.count()).cast("bigint").alias("baseline_rows"),
-                        "mean_psi", "retrain").write.mode("overwrite").parquet(judged)
+        judged = io.path(home, f"judged_v{version}")
+        verdicts.write.mode("overwrite").parquet(judged)
         found = spark.read.parquet(judged)
         fired = found.where("retrain").agg(F.min("batch_id")).first()[0]
-        passes.append(found if fired is None else found.where(F.col("batch_id") <= fired))
+        yield version, rows, found if fired is None else found.where(F.col("batch_id") <= fired), fired
+        if fired is None:
+            return
+        version += 1
+        history = io.path(home, f"history_v{version}")
+        labelled_history(io, max_batch=fired).write.mode("overwrite").parquet(history)
+        rows, pending = spark.read.parquet(history), pending.where(F.col("batch_id") > fired)
+
+
+def drift_replay(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+    """(batch_id, version, baseline_rows, mean_psi, retrain): the monitor replayed in batch order.
+
+    Batches are judged against the current baseline, which each retrain replaces.
+    """
+    passes = [
+        judged.select("batch_id", F.lit(version).alias("version"), F.lit(rows.count()).cast("bigint").alias("baseline_rows"),
+                      "mean_psi", "retrain")
+        for version, rows, judged, _ in monitor_passes(Inputs(spark, data_dir), threshold, "replay")]
     return reduce(DataFrame.unionAll, passes)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -190,19 +191,22 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.coalesce(F.col("prediction_before") == F.col("prediction_after"), F.lit(False)).alias("same"))
 
 
-def predictions(io: Inputs) -> DataFrame:
-    """Every distinct arrival scored with the recorded model; written, then read back."""
+def predictions(io: Inputs, model_path: str | None = None) -> DataFrame:
+    """Every distinct arrival scored with a saved model, the recorded one unless given; written, then read back."""
     spec = io.spec
-    model = models.load_model(current_model_path(io))
+    model = models.load_model(model_path or current_model_path(io))
     scored = models.score_raw(model, io.distinct_arrivals(), keep=[spec.key, "batch_id"])
     path = io.path("predictions")
     scored.select(spec.key, "batch_id", "prediction").write.mode("overwrite").parquet(path)
     return io.spark.read.parquet(path)
 
 
-def predict_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(PassengerId, batch_id, prediction) for every distinct arrival, raw values prepared by the model."""
-    return predictions(Inputs(spark, data_dir))
+def predict_batch(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """(PassengerId, batch_id, prediction) for every distinct arrival, raw values prepared by the model.
+
+    ``model`` is the path of a saved model, for instance a retrained one.
+    """
+    return predictions(Inputs(spark, data_dir), model)
 
 
 def live_accuracy_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,11 +227,22 @@ def labelled_history(io: Inputs, max_batch: int | None = None) -> DataFrame:
     return history_rows(io.manifest(), labelled, io.spec)
 
 
+def fit_on_history(io: Inputs, history: DataFrame, path: str) -> PipelineModel:
+    """The forest fitted on raw labelled rows, with fill values from these rows, and saved at ``path``."""
+    spec = io.spec
+    fills = cleaning.fit_fill_values(history, spec)
+    prepared = cleaning.apply_preparation(history, spec, fills, keep=[spec.label])
+    model = models.fit_with_preparation(prepared, spec, fills, models.random_forest(spec, **FOREST))
+    models.save_model(model, path)
+    return model
+
+
 def retrain(io: Inputs) -> DataFrame:
     """Refit the forest on the train rows plus labelled arrivals, with fill values from those rows.
 
     Stores the new model and a new drift baseline; scores the original test
-    rows. Returns (retrain, train_rows, accuracy, f1).
+    rows. Returns (retrain, train_rows, accuracy, f1). Each retrain saves its model
+    apart, so one that is being read stays whole; the record names the newest.
     """
     from harbormaster.plans.monitoring import store_baseline
 
@@ -235,17 +250,21 @@ def retrain(io: Inputs) -> DataFrame:
     history_path = io.path("retrained", "history")
     labelled_history(io).write.mode("overwrite").parquet(history_path)
     history = spark.read.parquet(history_path)
-    fills = cleaning.fit_fill_values(history, spec)
-    prepared = cleaning.apply_preparation(history, spec, fills, keep=[spec.label])
-    model = models.fit_with_preparation(prepared, spec, fills, models.random_forest(spec, **FOREST))
-    models.save_model(model, io.path("retrained", "model"))
+    model_path = io.path("retrained", f"model-{uuid.uuid4().hex}")
+    model = fit_on_history(io, history, model_path)
     store_baseline(io, history, "retrained/baseline")
-    test = prepared_split(io, "test")
-    scored = models.score_prepared(model, test, spec, keep=[spec.key, spec.label])
-    cells = metrics.with_scores(metrics.confusion_cells(scored, label=spec.label), rounded=True)
+    scored = models.score_prepared(model, prepared_split(io, "test"), spec, keep=[spec.key, spec.label])
+    record = _cells_to_row(metrics.confusion_cells(scored, label=spec.label)).select(
+        "accuracy", "f1", "confusion_matrix", F.lit(model_path).alias("model_path"), F.col("n").cast("bigint").alias("n_test"))
+    write_json_rows(record.coalesce(1), io.path("retrained", "run"))
     train_rows = history.count()
-    return cells.select(F.lit(True).alias("retrain"), F.lit(train_rows).cast("bigint").alias("train_rows"),
-                        "accuracy", "f1")
+    return read_json_rows(spark, io.path("retrained", "run"), RUN_RECORD).select(
+        F.lit(True).alias("retrain"), F.lit(train_rows).cast("bigint").alias("train_rows"), "accuracy", "f1")
+
+
+def retrained_model_path(io: Inputs) -> str:
+    """Where the newest retrained model lies. Jobs that take ``model`` can score with it."""
+    return read_json_rows(io.spark, io.path("retrained", "run"), RUN_RECORD).first()["model_path"]
 
 
 def retrain_on_drift(spark: SparkSession, data_dir: str, threshold: float | None = None) -> DataFrame:

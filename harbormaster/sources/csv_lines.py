@@ -103,7 +103,10 @@ def csv_sink(df: DataFrame, path: str) -> None:
 
 
 def csv_scan(spark, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Header CSV as written by ``csv_sink``; an explicit schema skips inference."""
-    reader = spark.read.options(**CSV_OPTIONS)
+    """Header CSV as written by ``csv_sink``; an explicit schema skips inference.
+
+    Quoted fields may hold line breaks, so a file is read by one task.
+    """
+    reader = spark.read.options(**CSV_OPTIONS, multiLine="true")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)

@@ -3,7 +3,7 @@
 import pytest
 
 from harbormaster import streaming
-from harbormaster.plans import batch_drift, labels, landing, monitoring, preparation, profiling, scoring, selection
+from harbormaster.plans import batch_drift, labels, landing, monitoring, preparation, profiling, scoring, selection, weak_groups
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -57,6 +57,7 @@ CASES = [
     (batch_drift.csv_file_drift, batch_drift.CSV_FILE_DRIFT_SQL),
     (batch_drift.order_drift_by_year, batch_drift.ORDER_DRIFT_SQL),
     (batch_drift.serving_skew, batch_drift.SERVING_SKEW_SQL),
+    (weak_groups.weak_groups, weak_groups.WEAK_GROUPS_SQL),
 ]
 
 

@@ -1,5 +1,7 @@
 """CSV line parsing on hand-made lines (names and values made up for the test)."""
 
+from pyspark.sql import functions as F
+
 from harbormaster.sources.csv_lines import csv_scan, csv_sink, landed_rows, parse_lines, rejected_lines
 from harbormaster.sources.tables import MANIFEST
 
@@ -18,10 +20,10 @@ def test_classifies_lines(spark):
         "",
         HEADER,
         '3,1,3,"Cut, Mis',
-        "4,1,3,Name,female,twenty,0,0,T,7.9,,S",
-        "5,0,3,Name,male,,0,0,T,8.05,,",
-        "6,0,3,Name,male,,0,0,T,8.05,",
-        "7,0,3.0,Name,male,,0,0,T,8.05,,S",
+        "41,1,2,Ova Quill,female,ninety,3,1,WB 12,61.75,,Q",
+        "52,1,1,Ivo Tarn,female,,6,2,XC 77,240.5,,",
+        "63,1,2,Ena Vorr,female,,4,1,YD 5,19.25,",
+        "74,1,2.0,Udo Pell,female,,5,3,ZE 31,133.125,,C",
     ]
     parsed = parse_lines(_lines(spark, texts))
     good = {r["line_no"]: r for r in landed_rows(parsed).collect()}
@@ -39,11 +41,12 @@ def test_landed_csv_round_trip(spark, tmp_path):
     texts = [HEADER, '1,0,2,"Roe, Mr. Al ""Bo""", male ,61,0,4,ZQ 900,33.5,,S',
              '2,1,1,"  Spaced  ",female,0.5,0,0,"1,2",0,,']
     good = landed_rows(parse_lines(_lines(spark, texts))).drop("file_id", "line_no")
+    good = good.unionByName(good.limit(1).withColumn("Cabin", F.lit('two\nlines, "one" cell')))
     path = str(tmp_path / "landed")
     csv_sink(good, path)
     schema = MANIFEST.__class__([f for f in MANIFEST.fields if f.name != "landed_at"])
     back = csv_scan(spark, path, schema)
-    assert sorted(back.collect()) == sorted(good.collect())
+    assert sorted(back.collect(), key=str) == sorted(good.collect(), key=str)
 
 
 def test_long_quoted_fields(spark):

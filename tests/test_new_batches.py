@@ -9,7 +9,7 @@ from harbormaster import streaming
 from harbormaster.operators import drift, drift_counts, models
 from harbormaster.operators.cleaning import split_rows
 from harbormaster.operators.importance import rearranged
-from harbormaster.plans import backtest, batch_drift, model_quality, monitoring, preparation, training
+from harbormaster.plans import backtest, batch_drift, model_quality, monitoring, preparation, serving, training
 from harbormaster.sources.tables import SCHEMAS
 from harbormaster.spec import PASSENGERS, FeatureSpec
 
@@ -138,6 +138,22 @@ def test_single_files_stream_by_url(spark, sf001):
     assert plain == url > 0
 
 
+def test_later_batches_are_served_by_retrained_models(spark, sf001):
+    rows = {r.PassengerId: r for r in serving.serve_through_retrains(spark, sf001).collect()}
+    arrivals = spark.read.parquet(f"{sf001}/arrivals.parquet").select("PassengerId", "batch_id").distinct().collect()
+    assert {r.PassengerId: r.batch_id for r in rows.values()} == {r.PassengerId: r.batch_id for r in arrivals}
+    record = {r.batch_id: r for r in spark.read.parquet(training.Inputs(spark, sf001).path("serving", "record")).collect()}
+    version = 0
+    for batch in sorted(record):
+        assert record[batch].version == version
+        version += record[batch].retrain
+    assert version > 0 and all(r.version == record[r.batch_id].version for r in rows.values())
+    first = {r.PassengerId: r.prediction for r in training.predict_batch(spark, sf001).collect()}
+    assert all(r.prediction == first[k] for k, r in rows.items() if r.version == 0)
+    newest = training.predict_batch(spark, sf001, model=record[max(record)].model_path).collect()
+    assert all(rows[r.PassengerId].prediction == r.prediction for r in newest if rows[r.PassengerId].version == version - record[max(record)].retrain)
+
+
 def test_fits_are_dealt_by_row_count():
     assert [models.fit_partitions(n) for n in (0, 1000, 125_000, 10**9)] == [1, 3, 19, 1582]
     assert PASSENGERS.label == "Survived"

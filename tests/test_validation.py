@@ -13,23 +13,23 @@ def _requests(spark, payloads, endpoint="predict_encoded"):
 def test_encoded_accepts_lenient_numbers(spark):
     payloads = [
         GOOD,
-        '  {"Pclass":"3","Sex":true,"Age":"29.5","SibSp":0.0,"Parch":false,"Fare":7,"Embarked":"0","x":"long"}  ',
+        '  {"Pclass":"1","Sex":true,"Age":"73.25","SibSp":6.0,"Parch":false,"Fare":412,"Embarked":"2","x":"long"}  ',
         '{"Embarked":2,"Fare":1e1,"Parch":1,"SibSp":2,"Age":1,"Sex":0,"Pclass":1.0}',
     ]
     out = {r["request_id"]: r for r in validate_encoded(_requests(spark, payloads)).collect()}
     assert all(r["valid"] and r["errors"] == [] for r in out.values())
-    assert out[1]["Pclass"] == 3 and out[1]["Sex"] == 1 and out[1]["Parch"] == 0 and out[1]["Age"] == 29.5
+    assert out[1]["Pclass"] == 1 and out[1]["Sex"] == 1 and out[1]["Parch"] == 0 and out[1]["Age"] == 73.25
     assert out[2]["Pclass"] == 1 and out[2]["Fare"] == 10.0
 
 
 def test_encoded_rejects_in_field_order(spark):
     payloads = [
         '{"Pclass":3.5,"Sex":"male","Age":null,"SibSp":0,"Parch":0,"Fare":88.5}',
-        '{"Pclass":3,"Sex":1,"Age":29,"SibSp":0,"Parch":0,"Fare":"abc","Embarked":0',
+        '{"Pclass":1,"Sex":0,"Age":81,"SibSp":5,"Parch":4,"Fare":"abc","Embarked":2',
         "[]",
         '"just text"',
         "",
-        '{"Pclass":[3],"Sex":1,"Age":29,"SibSp":0,"Parch":0,"Fare":1,"Embarked":{"a":1}}',
+        '{"Pclass":[2],"Sex":0,"Age":81,"SibSp":5,"Parch":4,"Fare":612,"Embarked":{"a":1}}',
     ]
     out = {r["request_id"]: r for r in validate_encoded(_requests(spark, payloads)).collect()}
     assert out[0]["errors"] == ["Pclass", "Sex", "Age", "Embarked"]
