@@ -62,16 +62,35 @@ def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return table(BASE), table(pow(BASE, -1, 1 << 64))
 
 
+def unspaced(data: np.ndarray) -> np.ndarray:
+    """Where a character starts that is a word of its own, as its script has no spaces between words.
+
+    These are U+3000 to U+9FFF, Thai and Lao, Myanmar and Khmer; all take three bytes.
+    """
+    found = (data >= 0xE3) & (data <= 0xE9)
+    lead, after = data[:-1], data[1:]
+    found[:-1] |= (lead == 0xE0) & (after >= 0xB8) & (after <= 0xBB)
+    found[:-1] |= (lead == 0xE1) & ((after >= 0x80) & (after <= 0x82) | (after >= 0x9E) & (after <= 0x9F))
+    return found
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the lower-case words of all texts, and the number of words of each text."""
     byte = np.arange(256)
     letters = (byte >= 128) | (byte >= 97) & (byte <= 122) | (byte >= 65) & (byte <= 90) | (byte >= 48) & (byte <= 57)
-    codes = mixed(np.where((byte >= 65) & (byte <= 90) | (byte >= 0x80) & (byte < 0x9F), byte + 32, byte).astype(np.uint64)
-                  + np.uint64(BASE))
+    codes = mixed(np.where((byte >= 65) & (byte <= 90), byte + 32, byte).astype(np.uint64) + np.uint64(BASE))
+    accented = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] < 0x9F)) + 1
+    if len(accented):
+        data = data.copy()
+        data[accented] += 32
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = letters[data]
     first = inside[1:-1] & ~inside[:-2]
     last = inside[1:-1] & ~inside[2:]
+    single = np.flatnonzero(unspaced(data))
+    first[single] = last[single + 2] = True
+    first[single[single + 3 < len(data)] + 3] |= inside[1:-1][single[single + 3 < len(data)] + 3]
+    last[single[single > 0] - 1] |= inside[1:-1][single[single > 0] - 1]
     edges = offsets[1:-1]
     edges = edges[(edges > 0) & (edges < len(data))]
     first[edges] = inside[1:-1][edges]
@@ -159,27 +178,28 @@ def write_paths(docs: DataFrame, path: str, runs: int) -> None:
 def connected(edges: DataFrame) -> DataFrame:
     """Connected components of edges (a, b): columns node and head, the smallest node, of each linked node.
 
-    Alternates the large-star and small-star steps, which pull every node towards the
-    smallest one near it, and cuts the lineage with a checkpoint after each round.
+    Alternates the large-star and small-star steps, which pull every node towards the smallest one near it, and
+    cuts the lineage with a checkpoint after each round. It ends once each node has one edge, to a node that has none.
     """
     def nearest(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("head"))
 
-    def state(pairs: DataFrame):
-        return pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+    def unfinished(pairs: DataFrame) -> bool:
+        ends = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")),
+                                              F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))).alias("end")).select("end.*")
+        uses = ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("n"))
+        return not uses.where("up > 1 OR up = 1 AND n > 1").isEmpty()
 
-    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges = edges.checkpoint()
-    before, now = None, state(edges)
-    while now != before:
+    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    done = edges.isEmpty()
+    while not done:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = both.join(nearest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("head").alias("b"))
-        large = large.where("a != b").distinct()
+        large = both.join(nearest(both), "a").where("b > a AND b != head").select(F.col("b").alias("a"), F.col("head").alias("b"))
         heads = nearest(large)
         small = (large.join(heads, "a").where("b != head").select(F.col("b").alias("a"), F.col("head").alias("b"))
                  .unionAll(heads.select("a", F.col("head").alias("b"))))
         edges = small.where("a != b").distinct().checkpoint()
-        before, now = now, state(edges)
+        done = not unfinished(edges)
     return edges.select(F.col("a").alias("node"), F.col("b").alias("head")).unionAll(
         edges.select(F.col("b").alias("node"), F.col("b").alias("head")).distinct())
 
@@ -255,7 +275,7 @@ def candidate_groups(sets: DataFrame) -> DataFrame:
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("set_id", F.xxhash64("path", F.least("block", "other"), F.greatest("block", "other")).alias("bucket")))
     signed = shared.join(sets.select("set_id", "signature"), "set_id")
-    links = signed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(link_buckets, "a bigint, b bigint")
+    links = signed.repartition("bucket").sortWithinPartitions("bucket", "set_id").mapInArrow(link_buckets, "a bigint, b bigint")
     return connected(links)
 
 
@@ -315,7 +335,8 @@ def compare_block(rows: pa.Table, similarity: float) -> pa.Table:
                 a, b = root(k), root(other)
                 head[max(a, b)] = min(a, b)
     heads = ids[[root(k) for k in range(len(ids))]] if len(ids) else ids
-    return pa.table({"set_id": ids, "links": links, "head": heads})
+    whole = np.full(len(ids), rows.column("blocks")[0].as_py() == 1)
+    return pa.table({"set_id": ids, "links": links, "head": heads, "whole": whole})
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
@@ -339,14 +360,16 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     placed = (groups.join(blocks, "head").join(counted, groups.node == counted.set_id)
               .withColumn("block", F.pmod(F.hash("node"), "blocks")))
     texts = (docs.join(placed, docs.doc_id.eqNullSafe(placed.doc_id))
-             .select("head", "set_id", "copies", "block", "text", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-             .select("head", "set_id", "copies", "block", "text",
+             .select("head", "set_id", "copies", "blocks", "block", "text", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+             .select("head", "set_id", "copies", "blocks", "block", "text",
                      F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
     compared = texts.groupBy("head", "low", "high").applyInArrow(
-        lambda rows: compare_block(rows, similarity), "set_id bigint, links bigint, head bigint").checkpoint()
+        lambda rows: compare_block(rows, similarity), "set_id bigint, links bigint, head bigint, whole boolean").checkpoint()
 
     links = compared.groupBy("set_id").agg(F.sum("links").alias("links"))
-    classes = connected(compared.select(F.col("set_id").alias("a"), F.col("head").alias("b")))
+    # Only groups of several blocks still have to be put together.
+    classes = compared.where("whole").select(F.col("set_id").alias("node"), "head").unionAll(
+        connected(compared.where("NOT whole").select(F.col("set_id").alias("a"), F.col("head").alias("b"))))
     known = (counted.join(links, "set_id", "left").join(classes, counted.set_id == classes.node, "left")
              .select("set_id", F.col("doc_id").alias("first_id"), "copies", F.coalesce("links", F.lit(0)).alias("links"),
                      F.coalesce("head", "set_id").alias("head")))
