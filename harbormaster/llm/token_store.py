@@ -15,6 +15,7 @@ import struct
 import uuid
 import zlib
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from harbormaster.llm.texts import read_documents, slices
+from harbormaster.llm.texts import read_documents, slices, utf8_rows
 from harbormaster.settings import shared_root
 
 END_ID = 2
@@ -92,8 +93,8 @@ class PackedIds:
         return ids
 
 
-# A word of Latin-1 letters with at most one mark after it is normalized and split in a known way.
-SIMPLE_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+# A word of small Latin-1 letters is normalized and split in a known way.
+SIMPLE_WORD = re.compile("[a-zß-öø-ÿ]+")
 
 
 def byte_letters() -> dict[int, str]:
@@ -103,37 +104,66 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in own} | {b: chr(256 + k) for k, b in enumerate(others)}
 
 
+# Characters that Arrow splits words at, but no tokenizer.
+SEPARATORS = "[\x1c-\x1f]"
+
+
+def fewer_spellings(texts: pa.Array) -> pa.Array:
+    """The texts with A to Z in lower case and a space between a letter and a full stop or comma after it."""
+    data, offsets = utf8_rows(texts)
+    data = data[offsets[0] : offsets[-1]]
+    if b"<|" not in data.tobytes():  # special tokens are told by their case
+        data = data + np.uint8(32) * (data - np.uint8(65) < 26)
+    cuts = np.flatnonzero((data[:-1] - np.uint8(97) < 26) & ((data[1:] == 44) | (data[1:] == 46))) + 1
+    offsets = offsets - offsets[0]
+    offsets = offsets + np.searchsorted(cuts, offsets)
+    return pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(np.insert(data, cuts, 32))])
+
+
 class WordEncoder(dict):
     """White-space separated words -> their ids; remembers words it has met.
 
-    For a tokenizer whose pretokens never contain white space. Plain words go straight to
-    its BPE model, which gives the same ids as its whole pipeline.
+    For a tokenizer that ignores case and white space, and never joins a letter and a full stop or comma. Plain words
+    go straight to its BPE model, which gives the same ids as its whole pipeline. Once half of ``most_words`` are
+    new, those not used since the last time are forgotten.
     """
 
-    def __init__(self, path: str, most_words: int = 400_000):
+    def __init__(self, path: str, most_words: int = 600_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.model, self.letters, self.most_words = self.tokenizer.model, byte_letters(), most_words
+        self.model, self.letters, self.most_words, self.older = self.tokenizer.model, byte_letters(), most_words, {}
 
     def __missing__(self, word: str) -> list[int]:
-        if simple := SIMPLE_WORD.fullmatch(word):
-            spelled = simple[1].lower().encode("utf-8").decode("latin-1").translate(self.letters)
-            ids = [token.id for part in (spelled, simple[2]) if part for token in self.model.tokenize(part)]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        if len(self) >= self.most_words:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.new_ids(word)
+        if len(self) >= self.most_words // 2:
+            self.older = dict(self)
             self.clear()
         self[word] = ids
         return ids
 
+    def new_ids(self, word: str) -> list[int]:
+        if SIMPLE_WORD.fullmatch(word):
+            return [token.id for token in self.model.tokenize(word.encode("utf-8").decode("latin-1").translate(self.letters))]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of ids of each text."""
-        words = pc.utf8_split_whitespace(pc.fill_null(texts, ""))
+        texts = pc.fill_null(texts, "")
+        odd = pc.match_substring_regex(texts, SEPARATORS)
+        if odd.true_count:
+            ids, counts = self.encode(pc.if_else(odd, "", texts))
+            for k in np.flatnonzero(odd.to_numpy(zero_copy_only=False)):
+                own = self.tokenizer.encode(texts[k].as_py(), add_special_tokens=False).ids
+                ids, counts[k] = np.insert(ids, counts[:k].sum(), own), len(own)
+            return ids, counts
+        words = pc.utf8_split_whitespace(fewer_spellings(texts))
         distinct = words.flatten().dictionary_encode()
         found = [self[word] for word in distinct.dictionary.to_pylist()]
-        lengths = np.array([*map(len, found)], np.int64)
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
         starts = np.cumsum(lengths) - lengths
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
+        flat = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
         which = distinct.indices.to_numpy()
         each = lengths[which]
         ends = np.cumsum(each)
@@ -173,7 +203,7 @@ def write_token_table(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
 
         for batch in batches:
             texts = batch.column("text")
-            for lo, hi in slices(texts):
+            for lo, hi in slices(texts, 1 << 23):
                 ids, counts = encoder.encode(texts.slice(lo, hi - lo))
                 pending.append(np.insert(ids, np.cumsum(counts), end_id).astype(np.uint32))
                 doc_ids += batch.column("doc_id").slice(lo, hi - lo).to_pylist()
