@@ -21,7 +21,7 @@ from harbormaster.llm.texts import read_documents
 from harbormaster.sources.tables import table_path
 
 ERROR_RATE = 0.05
-# Items shorter than this occur in ordinary prose and are not searched for.
+# Items shorter than this count only where they stand unchanged, between word boundaries.
 LEAST_CHARACTERS = 40
 # Items are searched in blocks of about this many bytes, so what executors hold stays bounded.
 BLOCK_BYTES = 8_000_000
@@ -54,6 +54,11 @@ def fewest_edits(pattern: str, text: str) -> int:
     return best
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether no word goes on before ``start`` or from ``end`` on."""
+    return not (start and text[start - 1 : start + 1].isalnum() or text[end - 1 : end + 1].isalnum() and end < len(text))
+
+
 @dataclass(frozen=True)
 class BenchmarkIndex:
     """Benchmark items by id, as plain text, with the automaton of their pieces."""
@@ -65,7 +70,7 @@ class BenchmarkIndex:
         return {"items": self.items, "error_rate": self.error_rate}
 
     def budget(self, item: str) -> int:
-        return int(len(item) * self.error_rate)
+        return int(len(item) * self.error_rate) if len(item) >= LEAST_CHARACTERS else 0
 
     @cached_property
     def pieces(self) -> ahocorasick.Automaton:
@@ -92,8 +97,9 @@ class BenchmarkIndex:
                     continue
                 tried.add((number, start))
                 item = self.items[number][1]
-                if text.startswith(item, start) and start >= 0:
+                if text.startswith(item, start) and start >= 0 and (len(item) >= LEAST_CHARACTERS or stands_alone(text, start, at + 1)):
                     best[number] = (0, start)
+                if number in best and not best[number][0] or len(item) < LEAST_CHARACTERS:
                     continue
                 budget = self.budget(item)
                 edits = fewest_edits(item, text[max(0, start - budget) : start + len(item) + budget])
@@ -104,7 +110,7 @@ class BenchmarkIndex:
 
 
 def benchmark_blocks(benchmark: DataFrame, error_rate: float = ERROR_RATE) -> list[BenchmarkIndex]:
-    """Indexes over all items, in blocks of bounded size. Null, short and repeated items are left out."""
+    """Indexes over all items, in blocks of bounded size. Null, empty and repeated items are left out."""
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text").distinct()
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = 1 + size // BLOCK_BYTES
@@ -112,7 +118,7 @@ def benchmark_blocks(benchmark: DataFrame, error_rate: float = ERROR_RATE) -> li
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
         texts = sorted(((row.item_id, plain(row.text)) for row in rows), key=lambda x: (x[0] is None, x))
-        found.append(BenchmarkIndex(tuple(x for x in texts if len(x[1]) >= LEAST_CHARACTERS), error_rate))
+        found.append(BenchmarkIndex(tuple(x for x in texts if x[1]), error_rate))
     return found
 
 

@@ -75,7 +75,9 @@ def folded_bytes() -> np.ndarray:
 
 
 def train_context_trees(samples: dict[str, list[bytes]]) -> ContextTrees:
-    """Count contexts in the sample texts of each language and freeze their code lengths."""
+    """Count contexts in the sample texts of each language and freeze their code lengths. No samples, no languages."""
+    if not samples:
+        return ContextTrees((), np.zeros(256, np.int32), np.zeros(1, np.int32), np.zeros((1, 0), np.float32))
     languages = tuple(sorted(samples))
     fold = folded_bytes()
     pad = b" " * ORDER

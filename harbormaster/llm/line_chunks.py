@@ -2,23 +2,30 @@
 
 A run of several lines is a chain of pairs of neighbouring lines. Every pair that an
 earlier document has too is removed, so a repeated run goes from its first line to its
-last, wherever it stands in a text. A line that repeats without a neighbour stays. Blank
-lines are no lines here; they go with the line above them.
+last, wherever it stands in a text. A line that repeats without a neighbour stays, and so do
+short runs, such as the closing braces of two functions. Blank lines are no lines here; they go with the line above them.
 """
 
 from __future__ import annotations
 
+from itertools import groupby
+from operator import itemgetter
+
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harbormaster.llm.texts import read_documents
+from harbormaster.llm.texts import read_documents, unused_names
 
 # Bytes of a line's key. The key of a pair is those of its two lines.
 KEY_BYTES = 8
 
 
+# Characters of a repeated run, without white space around lines, from which on it is removed.
+LEAST_CHARACTERS = 60
+
+
 def line_key(line: str) -> bytes:
     return xxhash.xxh3_64_digest(line.encode("utf-8"))
 
@@ -54,9 +61,13 @@ def list_lines(batches):
 
 
 def without_pairs(text: str, repeated: set[bytes]) -> str:
-    """A text without both lines of each listed pair; empty if only blank lines are left."""
-    pairs = [key in repeated for key in pair_keys(filled_lines(text))]
-    gone = [one or two for one, two in zip([False, *pairs], [*pairs, False])]
+    """A text without both lines of each listed pair, if long enough in a row; empty if only blank lines are left."""
+    lines = filled_lines(text)
+    pairs = [key in repeated for key in pair_keys(lines)]
+    gone = []
+    for listed, run in groupby(zip([one or two for one, two in zip([False, *pairs], [*pairs, False])], lines), itemgetter(0)):
+        sizes = [len(line) for _, line in run]
+        gone += [listed and sum(sizes) >= LEAST_CHARACTERS] * len(sizes)
     kept, number = [], -1
     for line in text.splitlines(keepends=True):
         number += bool(line.strip())
@@ -95,12 +106,13 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     Every removed line is still in a document with a smaller id. Documents left without
     any text are dropped; those that came empty or null, or without an id, stay as they are.
     """
-    found = repeated_pairs(docs).withColumnRenamed("doc_id", "_lines_of").withColumnRenamed("repeated", "_repeated")
-    joined = docs.join(found, docs.doc_id == F.col("_lines_of"), "left")
+    lines_of, repeated, left = unused_names(docs, 3)
+    found = repeated_pairs(docs).withColumnsRenamed({"doc_id": lines_of, "repeated": repeated})
+    joined = docs.join(found, docs.doc_id == F.col(lines_of), "left")
     cut = F.arrow_udf(keep_lines, "string").asNondeterministic()  # else the filter below runs it a second time
-    kept = cut(F.when(F.col("_repeated").isNotNull(), F.col("text")), F.col("_repeated"))
-    changed = joined.withColumn("_kept", kept).where(F.col("_repeated").isNull() | (F.trim("_kept") != ""))
-    text = F.coalesce("_kept", "text")
+    kept = cut(F.when(F.col(repeated).isNotNull(), F.col("text")), F.col(repeated))
+    changed = joined.withColumn(left, kept).where(F.col(repeated).isNull() | (F.trim(left) != ""))
+    text = F.coalesce(left, "text")
     columns = {"text": text, "n_chars": F.length(text).cast("long")}
     return changed.select(*(columns[c].alias(c) if c in columns else F.col(c) for c in docs.columns))
 

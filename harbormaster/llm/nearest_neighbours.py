@@ -160,7 +160,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS
     count, longest = every.agg(F.count("*"), F.max(length)).first()
     if not count:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    chosen = every.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()
+    by_hash = [F.xxhash64("vec_id"), "vec_id"]
+    chosen = every.orderBy(*by_hash).limit(SAMPLE).distinct().orderBy(*by_hash).toArrow()
     sample = matrix(chosen.column("vector"))
     fitted = fit_forest(sample, longest, count)
     visits = visits_needed(fitted, sample, neighbours, recall)

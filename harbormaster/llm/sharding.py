@@ -164,11 +164,11 @@ def write_shards(rows: DataFrame, path: str) -> DataFrame:
     within = Window.partitionBy("shard", "block").orderBy("place", "doc_id")
     numbered = (rows.withColumn("number", F.row_number().over(within)).join(starts, ["shard", "block"])
                 .select("doc_id", "text", "shard", (F.col("start") + F.col("number") - 1).alias("slot")))
-    changed = rows.where("old != shard").select(F.explode(F.array("old", "shard")).alias("shard")).distinct()
-    affected = [row.shard for row in changed.collect()]
+    moves = rows.select("old", "shard").distinct().collect()
+    affected = {shard for move in moves if move.old != move.shard for shard in move}
     numbered.where(F.col("shard").isin(affected)).write.partitionBy("shard").parquet(path)
     written = spark.read.schema(numbered.schema).parquet(path) if affected else numbered.limit(0)
-    untouched = set(range(SHARDS)) - set(affected)
+    untouched = {move.shard for move in moves} - affected
     return written.unionByName(numbered.where(F.col("shard").isin(*untouched))) if untouched else written
 
 

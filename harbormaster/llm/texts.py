@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count as numbers, islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,12 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(DOCUMENTS).parquet(table_path(data_dir, "documents"))
 
 
+def unused_names(df: DataFrame, count: int) -> list[str]:
+    """Names that no column of ``df`` has, whatever their case."""
+    taken = {name.lower() for name in df.columns}
+    return list(islice((name for k in numbers() if (name := f"_added{k}") not in taken), count))
+
+
 def id_remainder(column: str, divisor: int) -> Column:
     """crc32 of the id written as text, modulo ``divisor``: the folds of learned operators."""
     return F.crc32(F.col(column).cast("string")) % divisor
