@@ -16,15 +16,15 @@ from harbormaster.llm.jaccard_join import near_duplicates
 from harbormaster.llm.language_id import UNDETERMINED, language_of, sample_texts, train_context_trees
 from harbormaster.llm.line_chunks import drop_repeated_lines
 from harbormaster.llm.piece_sampling import segment_documents
-from harbormaster.llm.texts import read_documents
+from harbormaster.llm.texts import read_documents, unused_names
 from harbormaster.settings import shared_root
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter, and those that no learned language codes in less than 8 bits a byte."""
-    found = language_of(train_context_trees(sample_texts(docs)), spark)("text")
-    known = (F.col("_found.lang_pred") != UNDETERMINED) & (F.col("_found.bits_per_byte") < 8)
-    return docs.withColumn("_found", found).where(known).drop("_found")
+    found, (name,) = language_of(train_context_trees(sample_texts(docs)), spark)("text"), unused_names(docs, 1)
+    known = (F.col(name).lang_pred != UNDETERMINED) & (F.col(name).bits_per_byte < 8)
+    return docs.withColumn(name, found).where(known).drop(name)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +39,9 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item, small edits included."""
-    for index in benchmark_blocks(read_benchmark(spark, sf_dir)):
+    """Drop documents that contain a benchmark item of at least 20 characters, small edits included."""
+    telling = read_benchmark(spark, sf_dir).where(F.length(F.trim("text")) >= 20)
+    for index in benchmark_blocks(telling):
         docs = docs.where(F.size(leaks_in(index, spark)("text")) == 0)
     return docs
 
