@@ -140,9 +140,17 @@ class Baseline:
     categorical_features: tuple[str, ...] | list[str] = ()
 
 
+def many_valued(counts: DataFrame, most: int) -> list[str]:
+    """Features with more than ``most`` different values in (feature, value, n)."""
+    return [r.feature for r in counts.groupBy("feature").count().where(F.col("count") > most).collect()]
+
+
 def build_baseline(rows: DataFrame, spec: FeatureSpec, exact: bool = True,
-                   buckets: int = BUCKETS) -> DataFrame:
-    """Baseline rows (BASELINE_SCHEMA) from raw rows: two passes for numeric, one for categorical."""
+                   buckets: int = BUCKETS, apart: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Baseline rows (BASELINE_SCHEMA) from raw rows: two passes for numeric, one for categorical.
+
+    Features named in ``apart`` get no value counts here, as they are kept in a table of their own.
+    """
     stats = {r["feature"]: r for r in quantile_edges(rows, spec.numeric, buckets, exact).collect()}
     cuts = {f: [float(x) for x in (stats[f]["cuts"] if f in stats else [])] for f in spec.numeric}
     bins = binned_counts(rows, cuts, [], buckets=buckets)
@@ -162,20 +170,23 @@ def build_baseline(rows: DataFrame, spec: FeatureSpec, exact: bool = True,
     counts = value_counts(rows, spec.categorical, dropna=True)
     categorical = counts.groupBy("feature").agg(
         F.sum("n").cast("bigint").alias("n"),
-        F.map_from_entries(F.collect_list(F.struct("value", "n"))).alias("value_counts"),
+        F.map_from_entries(F.collect_list(F.when(~F.col("feature").isin(list(apart)), F.struct("value", "n")))).alias("value_counts"),
     ).select(
         "feature", F.lit("categorical").alias("kind"), "n",
         F.lit(None).cast("double").alias("mean"), F.lit(None).cast("double").alias("std"),
         F.lit(None).cast("array<double>").alias("cuts"), F.lit(None).cast("array<bigint>").alias("bin_counts"),
-        F.col("value_counts").cast("map<string,bigint>"),
+        F.when(~F.col("feature").isin(list(apart)), F.col("value_counts")).cast("map<string,bigint>").alias("value_counts"),
     )
     return numeric.unionByName(categorical)
 
 
-def load_baseline(baseline: DataFrame, spec: FeatureSpec) -> Baseline:
-    """Split baseline rows into driver-side numeric entries and categorical counts."""
+def load_baseline(baseline: DataFrame, spec: FeatureSpec, apart: DataFrame | None = None) -> Baseline:
+    """Split baseline rows into driver-side numeric entries and categorical counts.
+
+    ``apart`` holds the counts (feature, value, n) of features with too many values for the baseline rows.
+    """
     numeric = {}
-    rows = baseline.where(F.col("value_counts").isNull()).collect()
+    rows = baseline.where(F.col("value_counts").isNull() & ~F.col("kind").eqNullSafe("categorical")).collect()
     for r in rows:
         numeric[r["feature"]] = NumericBaseline(
             r["feature"], int(r["n"] or 0), r["mean"], r["std"],
@@ -184,6 +195,8 @@ def load_baseline(baseline: DataFrame, spec: FeatureSpec) -> Baseline:
         )
     cat = baseline.where(F.col("value_counts").isNotNull()).select(
         "feature", F.explode("value_counts").alias("value", "base_n"))
+    if apart is not None:
+        cat = cat.unionByName(apart.withColumnRenamed("n", "base_n"))
     cat_features = [f for f in spec.categorical]
     return Baseline(numeric, cat, cat_features)
 
@@ -343,7 +356,7 @@ def count_shares(aligned: DataFrame) -> DataFrame:
 
 def monitored_features(baseline: DataFrame, batch_columns: list[str]) -> DataFrame:
     """(feature, kind): baseline entries the batch has; numeric entries without a mean are skipped."""
-    kind = F.when(F.col("value_counts").isNotNull(), F.lit("categorical")).otherwise(F.lit("numeric"))
+    kind = F.when(F.col("value_counts").isNotNull(), F.lit("categorical")).otherwise(F.coalesce("kind", F.lit("numeric")))
     return (baseline.where(F.col("feature").isin(list(batch_columns)))
             .select("feature", kind.alias("kind"), "mean")
             .where((F.col("kind") == "categorical") | F.col("mean").isNotNull())

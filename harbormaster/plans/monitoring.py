@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harbormaster.operators import drift
-from harbormaster.plans.common import Inputs
+from harbormaster.operators.stats import value_counts
+from harbormaster.plans.common import Inputs, path_exists
 from harbormaster.sources.documents import read_baseline, write_baseline
 
 THRESHOLD = 0.2
+# A feature with more values than this has them in a table beside the baseline document.
+DOCUMENT_VALUES = 10_000
 
 
 def store_baseline(io: Inputs, rows: DataFrame, name: str = "baseline", exact: bool = True) -> DataFrame:
@@ -28,18 +31,33 @@ def store_baseline(io: Inputs, rows: DataFrame, name: str = "baseline", exact: b
     # the monitored columns until the document is written.
     cached = rows.select(*io.spec.numeric, *io.spec.categorical).persist()
     try:
-        write_baseline(drift.build_baseline(cached, io.spec, exact=exact), path)
+        counts = value_counts(cached, io.spec.categorical, dropna=True)
+        apart = drift.many_valued(counts, DOCUMENT_VALUES)
+        counts.where(F.col("feature").isin(apart)).write.mode("overwrite").parquet(values_path(path))
+        write_baseline(drift.build_baseline(cached, io.spec, exact=exact, apart=apart), path)
     finally:
         cached.unpersist()
     return read_baseline(io.spark, path)
 
 
+def values_path(document: str) -> str:
+    return f"{document.rstrip('/')}-values"
+
+
+def open_baseline(io: Inputs, document: str) -> drift.Baseline:
+    """A stored baseline document with the values kept beside it, if there are any."""
+    beside = values_path(document)
+    apart = io.spark.read.schema("feature string, value string, n bigint").parquet(beside) if path_exists(io.spark, beside) else None
+    return drift.load_baseline(read_baseline(io.spark, document), io.spec, apart)
+
+
 def training_baseline(io: Inputs, exact: bool = True, stored: str | None = None) -> drift.Baseline:
     """The baseline document at the path ``stored``, or else a new one of the train rows."""
     if stored is not None:
-        return drift.load_baseline(read_baseline(io.spark, stored), io.spec)
+        return open_baseline(io, stored)
     name = "baseline" if exact else "baseline_approx"
-    return drift.load_baseline(store_baseline(io, io.train_rows(), name, exact), io.spec)
+    store_baseline(io, io.train_rows(), name, exact)
+    return open_baseline(io, io.path(name))
 
 
 def drift_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +213,8 @@ def monitor_passes(io: Inputs, threshold: float, home: str) -> Iterator[tuple[in
 
     spark, pending, rows, version, fired = io.spark, io.distinct_arrivals(), io.train_rows(), 0, None
     while True:
-        base = drift.load_baseline(store_baseline(io, rows, f"{home}/baseline_v{version}"), io.spec)
+        store_baseline(io, rows, f"{home}/baseline_v{version}")
+        base = open_baseline(io, io.path(home, f"baseline_v{version}"))
         verdicts = drift.verdict(drift.drift_by_group(base, pending, io.spec, group="batch_id"), threshold, group="batch_id")
         judged = io.path(home, f"judged_v{version}")
         verdicts.write.mode("overwrite").parquet(judged)

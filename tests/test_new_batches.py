@@ -157,3 +157,15 @@ def test_later_batches_are_served_by_retrained_models(spark, sf001):
 def test_fits_are_dealt_by_row_count():
     assert [models.fit_partitions(n) for n in (0, 1000, 125_000, 10**9)] == [1, 3, 19, 1582]
     assert PASSENGERS.label == "Survived"
+
+
+def test_many_categories_are_kept_beside_the_document(spark, sf001, monkeypatch):
+    """Both text columns count as having many values; reports stay the same."""
+    want = {tuple(r)[:2]: r.psi for r in monitoring.drift_report(spark, sf001).collect()}
+    monkeypatch.setattr(monitoring, "DOCUMENT_VALUES", 4)
+    found = {tuple(r)[:2]: r.psi for r in monitoring.drift_report(spark, sf001).collect()}
+    stored = monitoring.Inputs(spark, sf001).path("baseline")
+    beside = spark.read.parquet(monitoring.values_path(stored))
+    assert beside.count() > 4 and {r.feature for r in monitoring.monitored_features(spark, sf001).collect()} == set(PASSENGERS.features)
+    assert found.keys() == want.keys() and all(found[k] == pytest.approx(want[k]) for k in want)
+    assert monitoring.read_baseline(spark, stored).where("size(value_counts) > 4").count() == 0
