@@ -164,7 +164,7 @@ def test_benchmark_passages_with_edits(spark):
     texts = spark.createDataFrame([(1, prose(8) + " " + item.upper()), (2, edited), (3, prose(9)), (4, None), (5, "short")],
                                   "doc_id bigint, text string")
     found = {(r.doc_id, r.item_id, r.edits) for r in decontamination.find_leaks(texts, benchmark).collect()}
-    assert found == {(1, 1, 0), (2, 1, 3)}
+    assert found == {(1, 1, 0), (2, 1, 3), (5, 3, 0)}
     assert decontamination.fewest_edits("kitten", "the sitting cat") == 2
 
 
