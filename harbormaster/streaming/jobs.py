@@ -122,12 +122,14 @@ def outcomes_upsert_stream(spark: SparkSession, data_dir: str, source: DataFrame
     """
     io = Inputs(spark, data_dir)
     key, time = io.spec.key, "reported_at"
-    table_dir = io.path("stream_labels", "table")
+    table_dir, checkpoint = io.path("stream_labels", "table"), io.path("stream_labels", "checkpoint")
     columns = ["PassengerId", "Survived", "reported_at", "source"]
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(LABEL_BUCKETS)).cast("int")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        staged = io.path("stream_labels", "staging", f"batch={batch_id}")
+        # The checkpoint's own id keeps copies staged under an earlier checkpoint from passing for this one's.
+        query = spark.read.json(f"{checkpoint}/metadata").first()["id"]
+        staged = io.path("stream_labels", "staging", query, f"batch={batch_id}")
         if path_exists(spark, f"{staged}/_SUCCESS"):
             _replace_partitions(spark.read.parquet(staged), table_dir, "bucket")
             return
@@ -143,7 +145,7 @@ def outcomes_upsert_stream(spark: SparkSession, data_dir: str, source: DataFrame
         _replace_partitions(spark.read.parquet(staged), table_dir, "bucket")
 
     stream = source if source is not None else read_stream(spark, data_dir, "outcomes")
-    _run(stream.writeStream.foreachBatch(write_batch), io.path("stream_labels", "checkpoint"))
+    _run(stream.writeStream.foreachBatch(write_batch), checkpoint)
     return spark.read.parquet(table_dir).select(*columns)
 
 

@@ -48,7 +48,7 @@ def test_forest_beats_majority_and_round_trips(spark, small):
     n = scored.count()
     acc = scored.where(F.col("prediction") == F.col("Survived")).count() / n
     train_majority = max(0.5, 1 - scored.agg(F.avg("Survived")).first()[0])
-    assert acc > train_majority - 0.05
+    assert acc > train_majority
     rt = training.model_roundtrip(spark, small)
     assert rt.where(~F.col("same")).count() == 0 and rt.count() == n
 
@@ -111,6 +111,18 @@ def test_label_upsert_finishes_a_stopped_swap(spark, sf001, tmp_path):
     assert sorted(streaming.outcomes_upsert_stream(spark, data).collect()) == rows
 
 
+def test_labels_reported_after_a_lost_checkpoint_count(spark, sf001, tmp_path):
+    """A new checkpoint starts at batch 0 again, but its reports are others."""
+    import shutil
+
+    outcomes = spark.read.parquet(f"{sf001}/outcomes.parquet")
+    outcomes.where("PassengerId % 2 = 0").coalesce(1).write.parquet(str(tmp_path / "outcomes.parquet"))
+    streaming.outcomes_upsert_stream(spark, str(tmp_path))
+    shutil.rmtree(Inputs(spark, str(tmp_path)).path("stream_labels", "checkpoint").removeprefix("file:"))
+    outcomes.where("PassengerId % 2 = 1").coalesce(1).write.mode("append").parquet(str(tmp_path / "outcomes.parquet"))
+    assert streaming.outcomes_upsert_stream(spark, str(tmp_path)).count() == outcomes.select("PassengerId").distinct().count()
+
+
 def test_hourly_counts_cover_every_arrival(spark, sf001):
     hours = streaming.arrivals_window_counts_stream(spark, sf001)
     arrivals = spark.read.parquet(f"{sf001}/arrivals.parquet").select("PassengerId").distinct().count()
