@@ -69,8 +69,10 @@ def fit_with_preparation(prepared_train: DataFrame, spec: FeatureSpec, fills: Fi
     Forests draw their samples partition by partition, so rows are dealt to partitions by their
     values and in a fixed order: the same rows and seed give the same model anywhere.
     """
-    order = [spec.key] if spec.key in prepared_train.columns else [*spec.features, spec.label]
-    dealt = prepared_train.repartition(fit_partitions(prepared_train.count()), *order).sortWithinPartitions(*order)
+    values = [*spec.features, spec.label]
+    deal = [spec.key] if spec.key in prepared_train.columns else values
+    order = dict.fromkeys([*deal, *values])  # keys may repeat
+    dealt = prepared_train.repartition(fit_partitions(prepared_train.count()), *deal).sortWithinPartitions(*order)
     frame = assembler(spec).transform(encoded_frame(dealt, spec, [spec.label]))
     fitted = estimator.fit(frame)
     return PipelineModel(stages=[preparation_stage(spec, fills), assembler(spec), fitted])

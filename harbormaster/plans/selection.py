@@ -75,7 +75,7 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked.write.mode("overwrite").parquet(path)
     out = spark.read.parquet(path)
     out.where("is_best").select(F.col("model_id").alias("serving_model")).coalesce(1) \
-        .write.mode("overwrite").json(io.path("serving"))
+        .write.mode("overwrite").json(io.path("chosen_model"))
     return out
 
 
