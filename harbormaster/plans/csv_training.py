@@ -49,19 +49,17 @@ def train_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per model, 'new' and 'current' (the one of ``train_and_evaluate``), with the rows it was fitted on, its
     confusion counts, accuracy and F1. The higher F1 wins, then the higher accuracy; on a tie the current model stays.
-    Records equal in every field count once. Each run has a folder of its own with its model and tables: ``lines``,
-    where ``status=quarantined`` holds the lines that give no usable record, with file, number and reason, and
-    ``records``, split into train and test. ``csv_training/service`` records the outcome. Without a record to train on it raises ValueError.
+    Records equal in every field count once. Each run has a folder of its own with its model and tables:
+    ``quarantine``, the lines that give no usable record, with file, number and reason, and ``records``, split into train
+    and test. ``csv_training/service`` records the outcome. Without a record to train on it raises ValueError.
     """
     io = Inputs(spark, data_dir)
     spec, run = io.spec, f"csv_training/{uuid.uuid4().hex}"
-    parsed = parse_lines(io.table("manifest_lines")).where("status != 'skip'").withColumn("reason", fault(spec.label))
-    status = F.when(F.col("reason").isNull(), "usable").otherwise("quarantined")
-    parsed.withColumn("status", status).write.partitionBy("status").parquet(io.path(run, "lines"))
-
-    fields = [f for f in parsed.schema.fields if f.name in MANIFEST.fieldNames()]
-    lines = spark.read.schema(parsed.schema).parquet(io.path(run, "lines"))
-    records = lines.where("status = 'usable'").select(*[f.name for f in fields]).distinct()
+    parse_lines(io.table("manifest_lines")).write.parquet(io.path(run, "lines"))  # parsed once, for both readers
+    lines = spark.read.parquet(io.path(run, "lines")).where("status != 'skip'").withColumn("reason", fault(spec.label))
+    lines.where("reason IS NOT NULL").select("file_id", "line_no", "line", "reason").write.parquet(io.path(run, "quarantine"))
+    fields = [name for name in MANIFEST.fieldNames() if name in lines.columns]
+    records = lines.where("reason IS NULL").select(*fields).distinct()
     split = cleaning.keyed_split(records, spec).drop("h", "fold")
     split.write.partitionBy("split").parquet(io.path(run, "records"))
     records = spark.read.schema(split.schema).parquet(io.path(run, "records"))

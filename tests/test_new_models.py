@@ -38,7 +38,7 @@ def test_lines_without_a_usable_record_are_set_apart(spark, tmp_path):
 
     new = csv_training.train_from_csv(spark, str(tmp_path)).where("model = 'new'").first()
     assert new.n_train + new.n_test == 61
-    apart = spark.read.parquet(Inputs(spark, str(tmp_path)).path("csv_training", "*", "lines", "status=quarantined"))
+    apart = spark.read.parquet(Inputs(spark, str(tmp_path)).path("csv_training", "*", "quarantine"))
     assert {(r.reason, r.line_no, r.line) for r in apart.collect()} == {(why, lines.index(line), line) for why, line in bad.items()}
 
 
