@@ -146,3 +146,55 @@ def test_pipeline_keeps_one_clean_copy_of_everything(spark, tmp_path):
 
 def test_pipeline_of_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).count() == 0
+
+
+def test_leaks_equal_a_search_of_every_item_in_every_text(spark):
+    """Items that begin alike, tiny ones, edits at every piece, texts longer than a block, repeated rows and null ids."""
+    pick, head = random.Random(11), prose("head", 6)
+    items = [(k, f"{head} {prose(f'own {k}', 10 + k)}") for k in range(12)] + [(50, "cat"), (51, "Ünï çödé"), (52, "漢字" * 30), (53, prose("rate", 4)[:39]), (None, prose("no id", 15))]
+    texts = [head, "a Cat.", "concatenate cat", "ünï  ÇÖDÉ!", "x" + "漢字" * 30, items[-2][1] + "s", items[-1][1], "", None, "cat " * 3000]
+    for _, item in items[:12]:
+        edited = list(item)
+        for k in pick.sample(range(len(item)), pick.randint(0, len(item) // 14)):
+            edited[k] = pick.choice(["", "#", edited[k] + "+"])
+        texts.append(prose(item, 30) + " " + "".join(edited) + " " + prose(item + "b", 30))
+    rows = [(k, t) for k, t in enumerate(texts)] + [(0, head), (None, items[3][1]), (None, items[4][1]), (3, texts[3])]
+    want = []
+    for doc_id, text in rows:
+        for item_id, item in items:
+            text, item = decontamination.plain(text or ""), decontamination.plain(item)
+            if len(item) < decontamination.LEAST_CHARACTERS:
+                found = 0 if any(text.startswith(item, s) and decontamination.stands_alone(text, s, s + len(item)) for s in range(len(text))) else None
+            else:
+                found = edits if (edits := decontamination.fewest_edits(item, text)) <= len(item) * decontamination.ERROR_RATE else None
+            want += [(doc_id, item_id, found)] if found is not None else []
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    benchmark = spark.createDataFrame(items * 2, "item_id bigint, text string")
+    got = [(r.doc_id, r.item_id, r.edits) for r in decontamination.find_leaks(docs, benchmark).collect()]
+    assert len(want) > 15 and sorted(got, key=str) == sorted(want, key=str)
+    named = docs.selectExpr("*", "1 AS _added0", "2 AS row")
+    clean = decontamination.without_leaks(named, benchmark)
+    leaky = {(d, t) for d, t in rows if any(w[0] == d for w in want) and d is not None}
+    assert clean.columns == named.columns
+    assert sorted((r.doc_id for r in clean.collect()), key=str) == sorted((d for d, t in rows if d is not None and (d, t) not in leaky), key=str)
+
+
+def test_pieces_are_found_across_blocks_of_a_long_text(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK", 500)
+    item, text = prose("far", 20), prose("long", 2000)
+    for at in (0, 490, 499, 501, 5000, len(text)):
+        held = text[:at] + " " + item + " " + text[at:]
+        filtered = next(decontamination.list_hits([one_row(held)], Shared(spark, item)))
+        assert len(filtered.column("hits")[0]) >= decontamination.edit_budget(item, decontamination.ERROR_RATE) + 1
+
+
+def one_row(text):
+    return pa.RecordBatch.from_pydict({"doc_id": [1], "text": [text], "row": [1]})
+
+
+class Shared:
+    """Stands in for a broadcast filter of one item's pieces."""
+
+    def __init__(self, spark, item):
+        rows = decontamination.list_pieces([pa.RecordBatch.from_pydict({"item": [1], "body": [item]})], decontamination.ERROR_RATE)
+        self.value = decontamination.PieceFilter(spark.createDataFrame(next(rows).to_pandas()))
