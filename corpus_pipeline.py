@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harbormaster.llm.decontamination import benchmark_blocks, leaks_in, read_benchmark
+from harbormaster.llm.decontamination import read_benchmark, without_leaks
 from harbormaster.llm.jaccard_join import near_duplicates
 from harbormaster.llm.language_id import UNDETERMINED, language_of, sample_texts, train_context_trees
 from harbormaster.llm.line_chunks import drop_repeated_lines
@@ -40,10 +40,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item of at least 20 characters, small edits included."""
-    telling = read_benchmark(spark, sf_dir).where(F.length(F.trim("text")) >= 20)
-    for index in benchmark_blocks(telling):
-        docs = docs.where(F.size(leaks_in(index, spark)("text")) == 0)
-    return docs
+    return without_leaks(docs, read_benchmark(spark, sf_dir).where(F.length(F.trim("text")) >= 20))
 
 
 def sample_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
