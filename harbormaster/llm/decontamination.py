@@ -266,6 +266,10 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERR
     """The documents in which no benchmark item is found, all columns unchanged."""
     row, doc_id = unused_names(docs, 2)
     leaked = leaks_by_row(docs, benchmark, error_rate).select(F.col("row").alias(row), F.col("doc_id").alias(doc_id)).distinct()
+    # As a table its size is known when the join is planned: texts are only shuffled if it is too large to broadcast.
+    path = f"{shared_root(docs.sparkSession)}/leaky-{uuid.uuid4().hex}"
+    leaked.write.parquet(path)
+    leaked = docs.sparkSession.read.parquet(path)
     return docs.join(leaked, (row_key() == F.col(row)) & F.col("doc_id").eqNullSafe(F.col(doc_id)), "left_anti")
 
 
