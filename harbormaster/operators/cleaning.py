@@ -99,14 +99,26 @@ class FillValues:
 def fill_value_frame(df: DataFrame, spec: FeatureSpec) -> DataFrame:
     """One row: rows, <c>_mean for the mean-filled columns, <c>_mode for the mode-filled ones.
 
-    A single aggregate. The mode keeps one counter per distinct value, which
-    suits the low-cardinality text columns it fills (ports); ties go to the
-    smallest value and NULL is never a candidate.
+    One pass. Rows are first summed up for each value of a mode-filled column, so no task holds all
+    values of a column; the mode is then the value with most rows. Ties go to the smallest value and
+    NULL is never a candidate.
     """
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    aggs += [F.avg(present_double(F.col(c))).alias(f"{c}_mean") for c in spec.mean_fill]
-    aggs += [F.mode(F.col(c), deterministic=True).alias(f"{c}_mode") for c in spec.mode_fill]
-    return df.agg(*aggs)
+    means = [x for c in spec.mean_fill for x in (F.sum(present_double(F.col(c))).alias(f"{c}_sum"), F.count(present_double(F.col(c))).alias(f"{c}_n"))]
+    sums = [F.count(F.lit(1)).alias("rows"), *means]
+    if spec.mode_fill:
+        columns = [F.col(c) for c in spec.mode_fill]
+        parts = df.groupingSets([[c] for c in columns], *columns).agg(*sums, *[F.grouping(c).alias(f"{c}_left_out") for c in spec.mode_fill])
+        once = F.col(f"{spec.mode_fill[0]}_left_out") == 0  # each column's values sum up all rows anew
+    else:
+        parts, once = df.agg(*sums), F.lit(True)
+
+    def total(name: str) -> Column:
+        return F.sum(F.when(once, F.col(name)))
+
+    modes = [F.min_by(c, F.when((F.col(f"{c}_left_out") == 0) & F.col(c).isNotNull(), F.struct(-F.col("rows"), c))).alias(f"{c}_mode")
+             for c in spec.mode_fill]
+    return parts.agg(F.coalesce(total("rows"), F.lit(0)).alias("rows"),
+                     *[F.try_divide(total(f"{c}_sum"), total(f"{c}_n")).alias(f"{c}_mean") for c in spec.mean_fill], *modes)
 
 
 def fit_fill_values(df: DataFrame, spec: FeatureSpec) -> FillValues:

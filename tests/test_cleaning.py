@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from harbormaster.operators import cleaning
-from harbormaster.spec import PASSENGERS
+from harbormaster.spec import PASSENGERS, FeatureSpec
 
 COLUMNS = "PassengerId long, Survived int, Pclass int, Sex string, Age double, SibSp int, Parch int, Fare double, Embarked string"
 
@@ -64,3 +64,11 @@ def test_drop_missing_long_drops_per_feature(spark):
     got = {(r["PassengerId"], r["feature"]) for r in long.collect()}
     assert (2, "Age") not in got and (2, "Fare") in got
     assert (3, "Age") not in got and (4, "Fare") not in got and (1, "Fare") in got
+
+
+def test_fill_values_of_several_columns_come_from_one_pass(spark):
+    spec = FeatureSpec(mean_fill=("a",), mode_fill=("b", "c"))
+    rows = [(1.0, "x", None), (float("nan"), "y", "q"), (None, None, None), (4.0, "y", "p"), (4.0, "x", None), (3.0, None, None), (0.0, None, None)]
+    df = spark.createDataFrame(rows, "a double, b string, c string")
+    assert tuple(cleaning.fill_value_frame(df, spec).first()) == (7, 2.4, "x", "p")
+    assert tuple(cleaning.fill_value_frame(df.limit(0), spec).first()) == (0, None, None, None)
