@@ -84,7 +84,7 @@ def test_profile_document_reads_back_as_the_profile(spark, sf001):
 def test_approximate_distinct_counts_are_close(spark, sf001):
     exact = {r[0]: r[1] for r in profiling.count_distinct(spark, sf001).collect()}
     for r in profiling.approx_distinct_counts(spark, sf001).collect():
-        assert r[1] == pytest.approx(exact[r[0]], rel=0.15)
+        assert r[1] == pytest.approx(exact[r[0]], rel=0.05)
 
 
 def test_retrained_model_is_judged_on_the_same_test_rows(spark, sf001, evaluated, holdout):
