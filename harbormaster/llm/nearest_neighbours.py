@@ -12,6 +12,7 @@ The nearest leaves come first: what they hold sets a floor that spares most late
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +35,8 @@ TRIALS = 200
 FIRST_VECTORS = 2000
 # Leaves of each tree, on average, that are searched before the floor is raised.
 NEAR_LEAVES = 2
+# A task holds about so many copies of vectors at once on their way to leaves.
+SENT_ROWS = 20_000
 
 
 @dataclass(frozen=True)
@@ -142,6 +145,13 @@ def best(query: np.ndarray, vec: np.ndarray, score: np.ndarray, limit: int) -> n
     return order[np.arange(len(order)) - first < limit]
 
 
+def slices(batch: pa.RecordBatch, copies: int) -> Iterator[pa.RecordBatch]:
+    """A batch in parts so small that ``copies`` of each row make about ``SENT_ROWS`` rows."""
+    size = max(1, SENT_ROWS // max(1, copies))
+    for at in range(0, batch.num_rows, size):
+        yield batch.slice(at, size)
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS, recall: float = RECALL) -> DataFrame:
     """query_id, rank, vec_id and score of the nearest vectors found for each query, itself excluded.
 
@@ -169,21 +179,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS
     few = spark.sparkContext.broadcast(chosen.slice(0, FIRST_VECTORS).combine_chunks())
 
     def route(batches):
-        for batch in batches:
-            if batch.num_rows:
-                leaves = forest.value.leaves(matrix(batch.column("vector")))
-                trees = leaves.shape[1]
-                rows = np.repeat(np.arange(batch.num_rows), trees)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.tile(np.arange(trees, dtype=np.int32), batch.num_rows)), pa.array(leaves.ravel()),
-                     *(batch.column(name).take(pa.array(rows)) for name in ("vec_id", "vector"))],
-                    names=["tree", "leaf", "vec_id", "vector"])
+        trees = len(forest.value.normals)
+        for batch in (part for whole in batches for part in slices(whole, trees)):
+            leaves = forest.value.leaves(matrix(batch.column("vector")))
+            rows = np.repeat(np.arange(batch.num_rows), trees)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.tile(np.arange(trees, dtype=np.int32), batch.num_rows)), pa.array(leaves.ravel()),
+                 *(batch.column(name).take(pa.array(rows)) for name in ("vec_id", "vector"))],
+                names=["tree", "leaf", "vec_id", "vector"])
 
     def walk(begin, end):
         """Send each question to the leaves that its search reaches from place ``begin`` up to ``end``."""
         def send(batches):
-            for batch in batches:
-                reached = [forest.value.search(query, end)[begin:] for query in matrix(batch.column("vector"))] if batch.num_rows else []
+            for batch in (part for whole in batches for part in slices(whole, end - begin)):
+                reached = [forest.value.search(query, end)[begin:] for query in matrix(batch.column("vector"))]
                 if any(reached):
                     rows = pa.array(np.repeat(np.arange(batch.num_rows), [len(x) for x in reached]))
                     tree, leaf = np.array([x for found in reached for x in found], np.int32).T

@@ -198,3 +198,11 @@ class Shared:
     def __init__(self, spark, item):
         rows = decontamination.list_pieces([pa.RecordBatch.from_pydict({"item": [1], "body": [item]})], decontamination.ERROR_RATE)
         self.value = decontamination.PieceFilter(spark.createDataFrame(next(rows).to_pandas()))
+
+
+def test_few_copies_of_vectors_are_held_at_once():
+    batch = pa.RecordBatch.from_pydict({"vec_id": list(range(10_000))})
+    for copies in (0, 8, 3000, 10**6):
+        parts = list(nearest_neighbours.slices(batch, copies))
+        assert pa.Table.from_batches(parts).column("vec_id").to_pylist() == list(range(10_000))
+        assert all(part.num_rows == 1 or part.num_rows * copies <= nearest_neighbours.SENT_ROWS for part in parts)
