@@ -138,3 +138,24 @@ def test_forest_does_not_depend_on_partitions(spark, sf001):
         rows = models.score_prepared(model, train[0], PASSENGERS, keep=[PASSENGERS.key])
         scored.append(sorted(rows.collect()))
     assert scored[0] == scored[1]
+
+
+def test_forest_on_a_large_table_is_fitted_on_few_groups_of_all_rows(spark, monkeypatch):
+    """Rows that trees can't tell apart are fitted as weighted groups, and the model still takes raw values."""
+    monkeypatch.setattr(models, "SINGLE_ROWS", 200)
+    spec = PASSENGERS.__class__(features=("Pclass", "Fare"))
+    rows = spark.range(6000).select(
+        F.col("id").alias("PassengerId"), (1 + F.col("id") % 3).alias("Pclass"), (F.col("id") / 10).alias("Fare"),
+        ((F.col("id") % 3 == 0) != (F.col("id") >= 3000)).cast("int").alias("Survived"))
+    bins = models.feature_bins(rows, spec)
+    assert [len(s) - 1 for s in bins.getSplitsArray()] == [3, models.BINS]
+    groups = models.grouped_rows(rows, spec, bins, 6000).agg(F.count("*"), F.sum("_weight")).first()
+    assert groups[0] <= 200 + 3 * models.BINS * 2 and groups[1] == pytest.approx(6000)
+    fitted = []
+    for parts in (2, 5):
+        forest = models.random_forest(spec, trees=9, subset="all")
+        model = models.fit_with_preparation(rows.repartition(parts), spec, cleaning.FillValues(6000, {}, {}), forest)
+        scored = models.score_prepared(model, rows, spec, keep=["PassengerId", "Survived"])
+        assert scored.where("prediction = Survived").count() > 5900
+        fitted.append(sorted(scored.collect()))
+    assert fitted[0] == fitted[1]
