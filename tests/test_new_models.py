@@ -48,7 +48,7 @@ def test_combined_model_is_judged_on_passengers_it_has_not_seen(spark, sf001, du
     assert len({(r.n_train, r.n_test, r.correct_stacked) for r in rows}) == 1
     assert all(r.gain == (r.correct_stacked - r.correct) / r.n_test for r in rows)
     n, died = duck.sql(f"""SELECT count(*), count(*) FILTER (WHERE Survived = 0) FROM (SELECT DISTINCT PassengerId, Survived FROM manifest)
-        JOIN ({KEYED_SPLIT_SQL}) USING (PassengerId) WHERE split = 'test' AND PassengerId IN (SELECT PassengerId FROM model_scores)""").fetchone()
+        JOIN ({KEYED_SPLIT_SQL}) USING (PassengerId) WHERE split = 'test' AND PassengerId IN (SELECT PassengerId FROM model_scores)""").fetchall()[0]
     assert rows[0].n_test == n and rows[0].correct_stacked > max(died, n - died)
 
 
