@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from harbormaster.operators import models
 from harbormaster.plans import labels, model_quality, monitoring, preparation, profiling, training
 
 
@@ -105,3 +106,12 @@ def test_score_drift_follows_from_its_counts(spark, sf001, evaluated, holdout):
         shares = [(a / (r.n + 1e-6), e / (r.n_holdout + 1e-6)) for a, e in zip(r.batch_bins, r.holdout_bins)]
         assert r.psi == pytest.approx(sum((a - e) * math.log((a + 1e-6) / (e + 1e-6)) for a, e in shares))
         assert r.alarm == (r.psi > 0.2)
+
+
+def test_auc_counts_every_pair_with_ties_half(spark):
+    rows = [(k % 3 % 2, float(k * 7 % 40 // 3)) for k in range(200)]  # made up
+    won = [(p > n) + (p == n) / 2 for a, p in rows for b, n in rows if a and not b]
+    frame = spark.createDataFrame(rows, "label int, score double")
+    assert models.exact_auc(frame, "label", "score") == sum(won) / len(won)
+    assert models.exact_auc(frame.where("label = 1"), "label", "score") == 1.0
+    assert models.exact_auc(frame.where("label = 0"), "label", "score") == 0.0
