@@ -1,5 +1,6 @@
 """Drift of any batches, splits of rows without a key, feature importance and backtests, on made-up rows and small tables."""
 
+import threading
 from collections import Counter
 
 import pytest
@@ -71,6 +72,20 @@ def test_backtest_looks_only_back(spark, sf001, tmp_path):
     assert sum(r.tn + r.tp for r in rows.values()) > max(died, total - died)
 
 
+def test_backtest_fits_quarters_side_by_side(spark, sf001, tmp_path, monkeypatch):
+    manifest = spark.read.parquet(f"{sf001}/manifest.parquet")
+    manifest.where("landed_at < '2024-10-01'").write.parquet(str(tmp_path / "manifest.parquet"))
+    fit, both = models.fit_with_preparation, threading.Barrier(2, timeout=60)
+
+    def fit_together(*args):
+        both.wait()  # fails unless the other quarter's fit begins as well
+        return fit(*args)
+
+    monkeypatch.setattr(models, "fit_with_preparation", fit_together)
+    monkeypatch.setattr(backtest, "FOREST", {"trees": 2})
+    assert len(backtest.backtest_by_quarter(spark, str(tmp_path)).collect()) == 2
+
+
 def test_fill_values_as_of_each_day(spark):
     rows = spark.createDataFrame([("2024-01-01", 10.0, "S"), ("2024-04-01", 20.0, "C"), ("2024-04-01", float("nan"), "C"), ("2024-07-01", 90.0, None)],
                                  "day string, a double, b string").withColumn("day", F.to_date("day"))
